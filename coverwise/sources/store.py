@@ -105,3 +105,14 @@ class TableStore:
         path = self.current_path(name) or self._next_version(name)
         df.write.mode("append").parquet(path)
         return path
+
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> str:
+        """Replace, in one fixed folder, only the partitions ``df`` holds (dynamic overwrite)."""
+        path = f"{self.root}/{name}/partitioned"
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
+        return path

@@ -1,9 +1,13 @@
-"""Compare a Spark result with a DuckDB statement as multisets of rows."""
+"""Compare a Spark result with a DuckDB statement as multisets of rows.
+
+The Spark result is written to Parquet and both sides are diffed inside
+DuckDB with ``EXCEPT ALL`` in each direction, so large results are compared
+without pulling them into Python.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
-from decimal import Decimal
+import tempfile
 
 from pyspark.sql import DataFrame
 
@@ -11,36 +15,20 @@ from coverwise.plans.sql import statement
 from tests.conftest import duck
 
 
-def _norm(value):
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, Decimal):
-        return value.normalize() if value == value.to_integral_value() else value.normalize()
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def rows_of(df: DataFrame, columns: list[str] | None = None) -> Counter:
-    cols = columns or df.columns
-    return Counter(tuple(_norm(v) for v in row) for row in df.select(*cols).collect())
-
-
-def duck_rows(base: str, sql: str, columns: list[str]) -> Counter:
-    con = duck(base)
-    rel = con.sql(sql)
-    picked = con.sql(f"SELECT {', '.join(columns)} FROM ({sql})") if columns else rel
-    return Counter(tuple(_norm(v) for v in row) for row in picked.fetchall())
-
-
 def assert_matches_sql(df: DataFrame, base: str, name: str, columns: list[str] | None = None) -> None:
     """Rows of ``df`` equal the rows of statement ``name`` over ``base`` (duplicates counted)."""
     cols = columns or df.columns
-    got = rows_of(df, cols)
-    want = duck_rows(base, statement(name), cols)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{name}: {sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
-        f"e.g. missing {list(missing)[:2]} unexpected {list(extra)[:2]}"
+    folder = tempfile.mkdtemp(prefix="coverwise-compare-")
+    df.select(*cols).write.parquet(f"{folder}/got")
+    con = duck(base)
+    select = ", ".join(f'"{c}"' for c in cols)
+    con.execute(f"CREATE TABLE want AS SELECT {select} FROM ({statement(name)})")
+    con.execute(f"CREATE TABLE got AS SELECT {select} FROM read_parquet('{folder}/got/*.parquet')")
+    missing = con.sql("SELECT * FROM want EXCEPT ALL SELECT * FROM got")
+    extra = con.sql("SELECT * FROM got EXCEPT ALL SELECT * FROM want")
+    n_missing = con.sql("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchall()[0][0]
+    n_extra = con.sql("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchall()[0][0]
+    assert n_missing == 0 and n_extra == 0, (
+        f"{name}: {n_missing} rows missing, {n_extra} unexpected; "
+        f"e.g. missing {missing.limit(2).fetchall()} unexpected {extra.limit(2).fetchall()}"
     )
