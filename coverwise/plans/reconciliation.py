@@ -72,6 +72,13 @@ def combined_settlements(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) ->
     )
 
 
+def settlement_window(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Combined settlement lines dated within the last 35 days (both ends inclusive)."""
+    return combined_settlements(settlement_results, as_of).where(
+        F.col("transaction_at").between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of))
+    )
+
+
 def one_quote_per_key(quote_records: DataFrame) -> DataFrame:
     """Each quote's latest extract row (then highest risk key, then highest client key)."""
     return newest_per_key(
@@ -89,9 +96,7 @@ def settlements(settlement_results: DataFrame, payment_logs: DataFrame, risks: D
     quote's risk) and the sequences (else 0); the policy number is the
     smallest one on that risk and sequence, else the quote key as text.
     """
-    lines = combined_settlements(settlement_results, as_of).where(
-        F.col("transaction_at").between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of))
-    )
+    lines = settlement_window(settlement_results, as_of)
     logs = combined_logs(payment_logs, as_of).select(
         F.col("log_id"), F.col("risk_key").alias("log_risk_key"), F.col("quote_key").alias("log_quote_key"),
         F.col("renewal_seq").alias("log_renewal_seq"), F.col("amendment_seq").alias("log_amendment_seq"),
@@ -172,13 +177,12 @@ def web_reference_fields(metadata):
     return F.from_json(metadata, schema)
 
 
-def gateway_payments(payments: DataFrame, web_transactions: DataFrame, policyholders: DataFrame) -> DataFrame:
-    """Settled web card payments with client, metadata fields and a global row number.
+def settled_gateway_rows(payments: DataFrame, web_transactions: DataFrame, policyholders: DataFrame) -> DataFrame:
+    """Settled web card payments with client and metadata fields (no row number).
 
     ``payments`` is the loaded payments table (signed amounts).  A payment
     joins the web request whose id, prefixed, is its order id; the client is
-    the policyholder with the request's customer key.  ``row_id`` numbers all
-    rows by creation time, ties by gateway id.
+    the policyholder with the request's customer key.
     """
     settled = payments.where(
         (F.col("merchant_account_id") == MERCHANT_ACCOUNT) & (F.col("status") == SETTLED_STATUS)
@@ -195,14 +199,19 @@ def gateway_payments(payments: DataFrame, web_transactions: DataFrame, policyhol
         clients, F.col("web_customer_key") == F.col("ph_customer_key"), "left"
     )
     meta = web_reference_fields(F.col("metadata"))
-    shaped = joined.select(
+    return joined.select(
         "gateway_id", "client_key", "amount", "created_at",
         meta["RiskId"].alias("risk_id"), meta["RenewalSequence"].alias("renewal_sequence"),
         meta["QuoteId"].alias("quote_id"), "metadata",
         meta["GatewayResponseData"]["TransactionId"].alias("transaction_ref"),
         F.coalesce(meta["PolicyNumber"], meta["QuoteId"]).alias("policy_quote"),
     )
-    numbered = global_row_number(shaped, ["created_at", "gateway_id"], "row_id")
+
+
+def gateway_payments(payments: DataFrame, web_transactions: DataFrame, policyholders: DataFrame) -> DataFrame:
+    """Settled gateway payments numbered 1..N by creation time, ties by gateway id."""
+    numbered = global_row_number(settled_gateway_rows(payments, web_transactions, policyholders),
+                                 ["created_at", "gateway_id"], "row_id")
     return numbered.select(
         "gateway_id", "client_key", "amount", "created_at", "risk_id", "renewal_sequence", "quote_id",
         "metadata", "transaction_ref", "row_id", "policy_quote",
@@ -285,11 +294,13 @@ def gateway_slots(gateway: DataFrame, slots: int = GATEWAY_SLOTS) -> DataFrame:
 
 
 # ---------------------------------------------------------------- report
-def report(settlement_lines: DataFrame, a: DataFrame, b: DataFrame, g: DataFrame, policyholders: DataFrame,
+def report(settlement_days: DataFrame, a: DataFrame, b: DataFrame, g: DataFrame, policyholders: DataFrame,
            as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per client whose settlements and ledger need review.
 
-    ``a``, ``b`` and ``g`` are the settlement, ledger and gateway slots.  The
+    ``a``, ``b`` and ``g`` are the settlement, ledger and gateway slots;
+    ``settlement_days`` holds the ``transaction_date`` of every settlement
+    line in the window.  The
     settlement and ledger sides are full-joined on client; the gateway side
     attaches to the ledger side's client only, so a client without ledger
     entries shows no gateway payments.  ``d0`` is the earliest settlement
@@ -300,7 +311,7 @@ def report(settlement_lines: DataFrame, a: DataFrame, b: DataFrame, g: DataFrame
     """
     s_slots, l_slots, g_slots = SETTLEMENT_SLOTS, LEDGER_SLOTS, GATEWAY_SLOTS
     # Scalar subquery: evaluated once and used as a constant by every row.
-    d0 = settlement_lines.select(F.min("transaction_date")).scalar()
+    d0 = settlement_days.select(F.min("transaction_date")).scalar()
 
     def renamed(df: DataFrame, prefix: str) -> DataFrame:
         return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
@@ -393,7 +404,9 @@ def recon_ledger_slots(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def recon_gateway_slots(spark: SparkSession, base: str) -> DataFrame:
-    return gateway_slots(recon_gateway_payments(spark, base))
+    t = Tables(spark, base)
+    return gateway_slots(settled_gateway_rows(payments_from_extract(t.gateway_transactions), t.web_transactions,
+                                              t.policyholders))
 
 
 def report_from_tables(t: Tables, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -401,8 +414,11 @@ def report_from_tables(t: Tables, payments: DataFrame, as_of=DEFAULT_AS_OF) -> D
     lines = settlements(t.settlement_results, t.payment_logs, t.risks, t.quote_records,
                         t.policy_transactions, as_of)
     entries = ledger(t.sales_ledger, t.ledger_codes, t.policyholders, as_of)
-    gateway = gateway_payments(payments, t.web_transactions, t.policyholders)
-    return report(lines, settlement_slots(lines), ledger_slots(entries), gateway_slots(gateway),
+    gateway = settled_gateway_rows(payments, t.web_transactions, t.policyholders)
+    # The key lookups never add or drop settlement lines, so the earliest day
+    # is taken from the windowed lines before them.
+    days = settlement_window(t.settlement_results, as_of).select(F.to_date("transaction_at").alias("transaction_date"))
+    return report(days, settlement_slots(lines), ledger_slots(entries), gateway_slots(gateway),
                   t.policyholders, as_of)
 
 
@@ -419,7 +435,8 @@ def recon_gateway_only_clients(spark: SparkSession, base: str, as_of=DEFAULT_AS_
     these clients can never appear there; this lists them for follow-up.
     """
     t = Tables(spark, base)
-    gateway = recon_gateway_payments(spark, base).where(
+    gateway = settled_gateway_rows(payments_from_extract(t.gateway_transactions), t.web_transactions,
+                                   t.policyholders).where(
         F.col("client_key").isNotNull()
         & F.col("created_at").between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of))
     )
