@@ -110,8 +110,8 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnOrName], name: str =
     ).drop("_mid", "_part", "_offset")
 
 
-def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the row that is greatest in ``order`` (NULLs lowest).
+def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], oldest: bool = False) -> DataFrame:
+    """One row per key: the row that is greatest in ``order`` (NULLs lowest), or least with ``oldest``.
 
     Written as ``max(struct(order..., row))`` so it runs as a hash aggregate
     with map-side partial aggregation; a hot key is reduced before the
@@ -120,7 +120,8 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*rest).alias("_row"))
-    return df.groupBy(*keys).agg(F.max(packed).alias("_best")).select(*keys, "_best._row.*")
+    pick = F.min if oldest else F.max
+    return df.groupBy(*keys).agg(pick(packed).alias("_best")).select(*keys, "_best._row.*")
 
 
 def carry_forward(df: DataFrame, partition: Sequence[str], order: Sequence[Column],

@@ -37,12 +37,12 @@ PAYMENTS_SCHEMA = (
 )
 
 
-def flatten_gateway(raw: DataFrame) -> DataFrame:
+def flatten_gateway(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One flat row per extract row: card type, masked card, customer names, wallet fee.
 
     ``settlement_date`` is the time of the last status-history entry when that
     entry is ``settled``; a history that moves on after settling gives NULL.
-    Amounts stay unsigned.
+    Amounts stay unsigned.  Columns named in ``carry`` are passed through.
     """
     last = F.try_element_at(F.col("status_history"), F.lit(-1))
     return raw.select(
@@ -58,16 +58,17 @@ def flatten_gateway(raw: DataFrame) -> DataFrame:
         "payment_instrument_type", "service_fee_amount",
         F.col("wallet.fee").alias("wallet_fee"),
         "tax_amount",
+        *carry,
     )
 
 
-def key_and_sign(flat: DataFrame) -> DataFrame:
+def key_and_sign(flat: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add ``row_id`` (id, order id and status joined by ``-``) and negate refunds."""
     return flat.withColumn(
         "amount", signed_amount(F.col("amount"), F.col("refunded_transaction_id").isNotNull())
     ).withColumn(
         "row_id", composite_key([F.col("id"), F.col("order_id"), F.col("status")], "-")
-    ).select(*PAYMENT_COLUMNS)
+    ).select(*PAYMENT_COLUMNS, *carry)
 
 
 def first_arrivals(payments: DataFrame, period: Column, key: str = "row_id") -> DataFrame:
