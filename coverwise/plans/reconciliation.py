@@ -365,6 +365,29 @@ def report(settlement_days: DataFrame, a: DataFrame, b: DataFrame, g: DataFrame,
     )
 
 
+# Application whose payment audit rows are checked for settlements without a risk.
+AUDIT_APPLICATION = "MyAccount"
+
+
+def unassigned_cases(audit: DataFrame, web_transactions: DataFrame, policyholders: DataFrame,
+                     settlement_lines: DataFrame, application: str = AUDIT_APPLICATION) -> DataFrame:
+    """Audit rows of one application whose settlement has risk key 0, with the client attached.
+
+    ``audit`` holds ``transaction_reference`` (a payment log id as text),
+    ``correlation_id`` (a web transaction id) and ``application``.  The set of
+    references is semi-joined, so audit rows are never multiplied.
+    """
+    zero_risk = settlement_lines.where(F.col("risk_key") == 0).select(
+        F.col("log_id").cast("string").alias("transaction_reference")
+    )
+    web = web_transactions.select(F.col("transaction_id").alias("correlation_id"), "customer_key")
+    clients = policyholders.select("customer_key", "client_key")
+    cases = audit.where(F.col("application") == application).join(zero_risk, "transaction_reference", "left_semi")
+    return cases.join(web, "correlation_id", "left").join(clients, "customer_key", "left").select(
+        "transaction_reference", "correlation_id", "client_key"
+    )
+
+
 # ---------------------------------------------------------------- queries over a folder of tables
 def recon_combined_logs(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return combined_logs(Tables(spark, base).payment_logs, as_of)
