@@ -39,8 +39,7 @@ def shared_root(spark: SparkSession) -> str:
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="coverwise-")
         sc.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
+        return sc.getCheckpointDir().rstrip("/")
     raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
