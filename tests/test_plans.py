@@ -58,7 +58,8 @@ def test_plan_shape(spark, tables, name):
 
 def test_report_scans_prune_columns_and_push_filters(spark, tables):
     df = reconciliation.recon_report(spark, tables)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"DataFilters: \[[^\]]*\(feed#\d+ = snapshot\), \(transaction_at#\d+ >= 20", plan)
-    assert re.search(r"DataFilters: \[[^\]]*\(entry_at#\d+ >= 2023-11-30 12:00:00\)", plan)
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = re.findall(r"PushedFilters: \[([^\n]*)\]", plan)
+    assert any("GreaterThanOrEqual(transaction_at," in p and "EqualTo(feed,snapshot)" in p for p in pushed)
+    assert any("GreaterThanOrEqual(entry_at,2023-11-30T12:00" in p for p in pushed)
     assert "narrative" not in plan
