@@ -10,7 +10,7 @@ from tests.conftest import duck
 
 CHECK_NAMES = ["settlement_reference_check", "web_metadata_check", "ledger_client_check",
                "ledger_code_daily_totals", "table_row_counts", "insurer_top_payments", "client_export_csv",
-               "policy_trailing_refresh"]
+               "policy_trailing_refresh", "settlement_daily_totals"]
 GATEWAY_NAMES = ["feed_gateway_flatten", "recon_gateway_backfill", "recon_gateway_daily_load",
                  "gateway_latest_declines", "gateway_status_changes"]
 
