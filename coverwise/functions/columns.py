@@ -95,31 +95,29 @@ def full_name(title: Column, first_name: Column, surname: Column, title_width: i
     return F.concat(F.substring(title, 1, title_width), F.lit(" "), first_name, F.lit(" "), surname)
 
 
-def format_cell(date: Column, amount: Column, reference: Column, width: int = 10,
+def format_cell(date: str, amount: str, reference: str, width: int = 10,
                 missing_reference: str | None = None) -> Column:
-    """Three-line report cell: ``dd/MM/yyyy: ``, the amount, and ``( reference )``.
+    """Three-line report cell from the named columns: ``dd/MM/yyyy: ``, the amount, ``( reference )``.
 
     The reference is cut to ``width`` characters.  The cell is NULL when any
-    part is NULL, unless ``missing_reference`` stands in for a NULL reference.
+    part is NULL, unless ``missing_reference`` stands in for a NULL
+    reference.  Built as one SQL expression, since reports hold dozens.
     """
-    ref = F.substring(reference, 1, width)
+    ref = f"substring(`{reference}`, 1, {int(width)})"
     if missing_reference is not None:
-        ref = F.coalesce(ref, F.lit(missing_reference))
-    return F.concat(
-        F.date_format(date, "dd/MM/yyyy"), F.lit(": "), F.lit("\n"),
-        amount.cast(MONEY).cast("string"), F.lit("\n"),
-        F.lit("( "), ref, F.lit(" )"),
+        ref = f"coalesce({ref}, '{missing_reference}')"
+    return F.expr(
+        f"concat(date_format(`{date}`, 'dd/MM/yyyy'), ': ', '\\n', "
+        f"CAST(CAST(`{amount}` AS {MONEY}) AS STRING), '\\n', '( ', {ref}, ' )')"
     )
 
 
-def last_filled(columns: list[Column]) -> Column:
-    """Value of the last non-NULL slot (not necessarily the largest)."""
-    return F.coalesce(*reversed(columns))
+def last_filled(columns: list[str]) -> Column:
+    """Value of the last non-NULL slot among the named columns (not necessarily the largest)."""
+    return F.expr("coalesce(" + ", ".join(f"`{c}`" for c in reversed(columns)) + ")")
 
 
-def slot_total(columns: list[Column]) -> Column:
-    """Sum of slot values with NULL counted as zero."""
-    total = F.lit(0).cast(MONEY)
-    for c in columns:
-        total = total + F.coalesce(c, F.lit(0).cast(MONEY))
-    return total.cast(MONEY)
+def slot_total(columns: list[str]) -> Column:
+    """Sum of the named slot columns with NULL counted as zero."""
+    zero = f"CAST(0 AS {MONEY})"
+    return F.expr(f"CAST(" + " + ".join(f"coalesce(`{c}`, {zero})" for c in columns) + f" AS {MONEY})")

@@ -68,7 +68,7 @@ def first_slots(df: DataFrame, key: str, order: Sequence[Column], values: dict[s
         F.row_number().over(Window.partitionBy(key).orderBy(*order)).alias("_slot"),
     ).where(F.col("_slot") <= slots)
     aggs = [
-        F.max(F.when(F.col("_slot") == i, F.col(f"_v_{name}"))).alias(f"{name}_{i}")
+        F.expr(f"max(CASE WHEN _slot = {i} THEN `_v_{name}` END) AS `{name}_{i}`")
         for name in values
         for i in range(1, slots + 1)
     ]

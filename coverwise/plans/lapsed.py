@@ -15,6 +15,8 @@ list of rules it satisfies.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ OUTPUT_COLUMNS = [
     "transaction_sub_type", "category", "insurer", "label", "row_hash",
 ]
 
+LOG = logging.getLogger(__name__)
+
 
 def lapsed_ledger_lines(insurer_ledger: DataFrame) -> DataFrame:
     """Insurer ledger lines with a content hash over risk, sequences, text, time and paid amount."""
@@ -173,5 +177,5 @@ def lapsed_payments_job(spark: SparkSession, base: str, root: str | None = None)
     """Scheduled job: replace the overpayments table and report its row count."""
     store = TableStore(spark, root or run_folder(spark, "lapsed-payments"))
     table, written = run_lapsed_payments_job(spark, base, store)
-    print(f"lapsed_payments: {written} rows written")
+    LOG.info("lapsed_payments: %d rows written", written)
     return table

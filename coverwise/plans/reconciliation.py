@@ -249,8 +249,7 @@ def repair_keys(gateway: DataFrame, quote_records: DataFrame, policy_transaction
 
 # ---------------------------------------------------------------- slots
 def _with_total(slotted: DataFrame, slots: int, total: str) -> DataFrame:
-    amounts = [F.col(f"amount_{i}") for i in range(1, slots + 1)]
-    return slotted.withColumn(total, slot_total(amounts))
+    return slotted.withColumn(total, slot_total([f"amount_{i}" for i in range(1, slots + 1)]))
 
 
 def _slot_order(slots: int) -> list[str]:
@@ -314,7 +313,7 @@ def report(settlement_days: DataFrame, a: DataFrame, b: DataFrame, g: DataFrame,
     d0 = settlement_days.select(F.min("transaction_date")).scalar()
 
     def renamed(df: DataFrame, prefix: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+        return df.selectExpr(*[f"`{c}` AS `{prefix}{c}`" for c in df.columns])
 
     A, B, G = renamed(a, "a_"), renamed(b, "b_"), renamed(g, "g_")
     joined = (
@@ -324,36 +323,35 @@ def report(settlement_days: DataFrame, a: DataFrame, b: DataFrame, g: DataFrame,
         .withColumn("client_key", F.coalesce("a_client_key", "b_client_key"))
         .where(F.col("client_key").isNotNull())
     )
-    zero = F.lit(0).cast(MONEY)
-    S = F.coalesce(F.col("a_settlement_total"), zero)
-    L = F.coalesce(F.col("b_ledger_total"), zero)
-    T = F.coalesce(F.col("g_gateway_total"), zero)
-    on_d0 = slot_total([F.when(F.col(f"a_date_{i}") == F.col("d0"), F.col(f"a_amount_{i}"))
-                        for i in range(1, s_slots + 1)])
+    zero = "CAST(0 AS decimal(18,2))"
+    S, L, T = (f"coalesce(a_settlement_total, {zero})", f"coalesce(b_ledger_total, {zero})",
+               f"coalesce(g_gateway_total, {zero})")
+    on_d0 = " + ".join(f"coalesce(CASE WHEN a_date_{i} = d0 THEN a_amount_{i} END, {zero})"
+                       for i in range(1, s_slots + 1))
     review = (
-        F.col("a_date_2").isNotNull() | F.col("b_date_1").isNotNull() | (F.col("a_date_1") != F.col("d0"))
-    ) & ((L - S) != -on_d0)
-    kept = joined.where(review)
+        f"(a_date_2 IS NOT NULL OR b_date_1 IS NOT NULL OR a_date_1 <> d0) AND ({L} - {S}) <> -({on_d0})"
+    )
+    kept = joined.where(F.expr(review))
     clients = policyholders.select(
         F.col("client_key").alias("c_client_key"),
         full_name(F.col("title"), F.col("first_name"), F.col("surname")).alias("full_name"),
     )
     named = kept.join(clients, kept["client_key"] == clients["c_client_key"], "left")
-    mismatch = (L - S - T).cast(MONEY)
-    latest_a = last_filled([F.col(f"a_date_{i}") for i in range(1, s_slots + 1)])
-    latest_b = last_filled([F.col(f"b_date_{i}") for i in range(1, l_slots + 1)])
-    latest_g = last_filled([F.col(f"g_date_{i}") for i in range(1, g_slots + 1)])
+    mismatch = f"CAST({L} - {S} - {T} AS decimal(18,2))"
+    latest_a = last_filled([f"a_date_{i}" for i in range(1, s_slots + 1)])
+    latest_b = last_filled([f"b_date_{i}" for i in range(1, l_slots + 1)])
+    latest_g = last_filled([f"g_date_{i}" for i in range(1, g_slots + 1)])
     return named.select(
-        F.when(mismatch == 0, 1).otherwise(0).cast("int").alias("reconciled"),
+        F.expr(f"CAST(CASE WHEN {mismatch} = 0 THEN 1 ELSE 0 END AS int)").alias("reconciled"),
         ts_lit(as_of).alias("loaded_at"),
         "client_key",
         "full_name",
-        *[format_cell(F.col(f"a_date_{i}"), F.col(f"a_amount_{i}"), F.col(f"a_policy_{i}"), 10)
-          .alias(f"settlement_value_{i}") for i in range(1, s_slots + 1)],
-        *[format_cell(F.col(f"b_date_{i}"), F.col(f"b_amount_{i}"), F.col(f"b_policy_{i}"), 10)
-          .alias(f"ledger_value_{i}") for i in range(1, l_slots + 1)],
-        *[format_cell(F.col(f"g_date_{i}"), F.col(f"g_amount_{i}"), F.col(f"g_policy_{i}"), 11, NO_REFERENCE)
-          .alias(f"gateway_value_{i}") for i in range(1, g_slots + 1)],
+        *[format_cell(f"a_date_{i}", f"a_amount_{i}", f"a_policy_{i}", 10).alias(f"settlement_value_{i}")
+          for i in range(1, s_slots + 1)],
+        *[format_cell(f"b_date_{i}", f"b_amount_{i}", f"b_policy_{i}", 10).alias(f"ledger_value_{i}")
+          for i in range(1, l_slots + 1)],
+        *[format_cell(f"g_date_{i}", f"g_amount_{i}", f"g_policy_{i}", 11, NO_REFERENCE).alias(f"gateway_value_{i}")
+          for i in range(1, g_slots + 1)],
         latest_a.alias("latest_settlement_date"),
         latest_b.alias("latest_ledger_date"),
         latest_g.alias("latest_gateway_date"),
@@ -361,7 +359,7 @@ def report(settlement_days: DataFrame, a: DataFrame, b: DataFrame, g: DataFrame,
         F.col("a_settlement_total").alias("settlement_total"),
         F.col("b_ledger_total").alias("ledger_total"),
         F.col("g_gateway_total").alias("gateway_total"),
-        mismatch.alias("mismatch"),
+        F.expr(mismatch).alias("mismatch"),
     )
 
 
