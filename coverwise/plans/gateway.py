@@ -77,13 +77,13 @@ def first_arrivals(payments: DataFrame, period: Column, key: str = "row_id") ->
     Loading periods one after another and appending only unseen keys keeps,
     for every key, all rows of the first period holding it (repeats inside
     one period are all appended).  This computes that result in one pass.
+    The earliest period per key is a hash aggregate (reduced map-side, so a
+    key repeated in a third of all rows costs one row per task), joined back
+    on key and period, a join that adaptive execution can split when skewed.
     """
-    return (
-        payments.withColumn("_period", period)
-        .withColumn("_first", F.min("_period").over(Window.partitionBy(key)))
-        .where(F.col("_period") == F.col("_first"))
-        .drop("_period", "_first")
-    )
+    tagged = payments.withColumn("_period", period)
+    first = tagged.groupBy(key).agg(F.min("_period").alias("_period"))
+    return tagged.join(first, [key, "_period"], "left_semi").drop("_period")
 
 
 def payments_from_extract(raw: DataFrame) -> DataFrame:
