@@ -76,38 +76,51 @@ def first_slots(df: DataFrame, key: str, order: Sequence[Column], values: dict[s
 
 
 def global_row_number(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_id",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, chunk: int = 100_000) -> DataFrame:
     """Number all rows 1..N in ``order`` without funnelling them through one task.
 
-    The rows are range-partitioned on ``order`` (so every partition holds a
-    contiguous slice of the order) and sorted inside each partition.  Each
-    row's position inside its partition comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits); the
-    per-partition counts, one row per partition, are turned into offsets and
-    broadcast back.  Rows tied on every ``order`` column get distinct numbers
-    in an unspecified order.
+    1. Identical rows are collapsed into one row with a copy count (a hash
+       aggregate reduced map-side), so even a third of all rows being copies
+       of one row costs one row per task from here on.
+    2. The distinct rows are range-partitioned and sorted on ``order`` and
+       then on every column, a total order, so numbering is repeatable when
+       a lost task is recomputed.  A row's first number is the copies in
+       earlier partitions (one row per partition, broadcast) plus the copies
+       before it in its partition.
+    3. Copies are expanded in chunks of at most ``chunk`` rows, and chunks
+       are spread over tasks before they are expanded.
+
+    Rows tied on ``order`` are numbered in the order of their other columns.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _cols(order)
+    columns = df.columns
+    order_cols = _cols(order) + [F.col(c).asc_nulls_first() for c in columns]
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     ranged = (
-        df.repartitionByRange(n, *order_cols)
+        counted.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
     )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    per_part = ranged.groupBy("_part").agg(F.sum("_copies").alias("_n"))
     # One row per partition, so a single-partition window here is tiny.
-    offsets = counts.select(
+    offsets = per_part.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
     )
-    numbered = ranged.join(F.broadcast(offsets), "_part")
-    position = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return numbered.withColumn(
-        name, (F.coalesce(F.col("_offset"), F.lit(0)) + position + 1).cast("bigint")
-    ).drop("_mid", "_part", "_offset")
+    before = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    started = ranged.withColumn("_prior", F.coalesce(F.sum("_copies").over(before), F.lit(0))).join(
+        F.broadcast(offsets), "_part"
+    ).withColumn("_start", F.col("_offset") + F.col("_prior") + 1)
+    chunked = started.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk).cast("bigint")))
+    ).repartition(n, "_start", "_chunk")
+    first = F.col("_chunk") * chunk
+    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk) - 1
+    expanded = chunked.withColumn("_k", F.explode(F.sequence(first, last)))
+    return expanded.withColumn(name, (F.col("_start") + F.col("_k")).cast("bigint")).select(*columns, name)
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], oldest: bool = False) -> DataFrame:

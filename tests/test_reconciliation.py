@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from coverwise.plans import reconciliation as recon
 from tests.compare import assert_matches_sql
@@ -41,3 +42,15 @@ def test_report_keeps_no_null_client(spark, tables):
 def test_global_row_number_is_dense(spark, tables):
     rows = recon.recon_gateway_payments(spark, tables).select("row_id").collect()
     assert sorted(r.row_id for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_global_row_number_spreads_copies_and_keeps_order(spark):
+    from coverwise.operators.relational import global_row_number
+
+    # A hot group of identical rows, plus ties on the order column and NULLs.
+    rows = [(1, "hot")] * 2500 + [(0, "a"), (2, "b"), (2, "a"), (None, "z"), (3, None)]
+    df = spark.createDataFrame(rows, "t int, v string")
+    numbered = global_row_number(df, [F.col("t").asc_nulls_last()], "n", partitions=4, chunk=100).collect()
+    assert sorted(r.n for r in numbered) == list(range(1, len(rows) + 1))
+    by_number = [(r.t, r.v) for r in sorted(numbered, key=lambda r: r.n)]
+    assert by_number == [(0, "a")] + [(1, "hot")] * 2500 + [(2, "a"), (2, "b"), (3, None), (None, "z")]
