@@ -199,3 +199,17 @@ def segmented_carry_forward(df: DataFrame, partition: Sequence[str], segment: Se
     return joined.withColumn(name, F.coalesce(running, F.col("_carry")).getField("v")).drop(
         "_anchor", "_val", "_carry"
     )
+
+
+def conform_by_name(df: DataFrame, schema) -> DataFrame:
+    """Columns of ``schema`` in its order, cast to its types; a missing column is an error."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing from the batch: {missing}")
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def conform_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Column ``i`` takes ``names[i]``; columns beyond ``names`` keep their own names."""
+    current = df.columns
+    return df.toDF(*[names[i] if i < len(names) else c for i, c in enumerate(current)])

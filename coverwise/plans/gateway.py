@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverwise.functions.columns import composite_key, mask_card, signed_amount, ts_lit
-from coverwise.operators.relational import newest_per_key, rows_with_unseen_keys
+from coverwise.operators.relational import conform_by_name, newest_per_key, rows_with_unseen_keys
 from coverwise.sources.store import TableStore, run_folder
 from coverwise.tables import read_table
 
@@ -194,10 +194,9 @@ def backfill_gateway_months(spark: SparkSession, raw: DataFrame, store: TableSto
         prior = _month_start(last_month) - timedelta(days=1)
         batches.append((first_month, prior))
     batches.append((last_month, last_month))
-    target_columns = [f.split(" ")[0] for f in PAYMENTS_SCHEMA.split(", ")]
     for lo, hi in batches:
-        batch = batch_for_months(raw, lo, hi).select(*target_columns)
         target = store.read(table, PAYMENTS_SCHEMA)
+        batch = conform_by_name(batch_for_months(raw, lo, hi), target.schema)
         appended += append_counted(store, table, rows_with_unseen_keys(batch, target, ["id"]))
     return appended
 

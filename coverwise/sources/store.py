@@ -99,6 +99,15 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def truncate_reload(self, name: str, df: DataFrame) -> str:
+        """Replace the rows of ``name`` but keep its stored columns and types (new tables take ``df``'s)."""
+        from coverwise.operators.relational import conform_by_name
+
+        current = self.current_path(name)
+        if current is not None:
+            df = conform_by_name(df, self.spark.read.parquet(current).schema)
+        return self.replace(name, df)
+
     def append(self, name: str, df: DataFrame) -> str:
         """Add ``df``'s rows to the current version of ``name`` (creating it if needed)."""
         path = self.current_path(name) or self._next_version(name)

@@ -106,3 +106,25 @@ def test_sanctions_rename(spark):
     out = feeds.sanctions_rows(listing)
     assert len(out.columns) == 29 and "NI Number" in out.columns
     assert out.select(F.col("`NI Number`")).first()[0] == "v12"
+
+
+def test_conform_by_name_casts_and_orders_and_rejects_missing(spark):
+    import pytest
+
+    from coverwise.operators.relational import conform_by_name
+
+    target = spark.createDataFrame([], "a bigint, b string")
+    got = conform_by_name(spark.createDataFrame([("x", 1)], "b string, a int"), target.schema)
+    assert got.dtypes == [("a", "bigint"), ("b", "string")]
+    with pytest.raises(ValueError):
+        conform_by_name(spark.createDataFrame([(1,)], "a int"), target.schema)
+
+
+def test_truncate_reload_keeps_stored_schema(spark, tmp_path):
+    from coverwise.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    store.truncate_reload("t", spark.createDataFrame([(1, "x")], "a bigint, b string"))
+    path = store.truncate_reload("t", spark.createDataFrame([("y", 2, "extra")], "b string, a int, c string"))
+    reloaded = spark.read.parquet(path)
+    assert reloaded.dtypes == [("a", "bigint"), ("b", "string")] and reloaded.count() == 1
