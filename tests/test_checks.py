@@ -6,7 +6,7 @@ import pytest
 
 from coverwise.plans import checks, gateway
 from tests.compare import assert_matches_sql
-from tests.conftest import duck
+from tests.conftest import data_dir, duck, odd_dir
 
 CHECK_NAMES = ["settlement_reference_check", "web_metadata_check", "ledger_client_check",
                "ledger_code_daily_totals", "table_row_counts", "insurer_top_payments", "client_export_csv",
@@ -40,7 +40,9 @@ def test_daily_run_equals_report(spark, tables):
     assert_matches_sql(checks.recon_daily_run(spark, tables), tables, "recon_daily_run")
 
 
-def test_quantiles_are_present_values_near_exact_rank(spark, tables):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_are_present_values_near_exact_rank(spark, scale):
+    tables = data_dir(scale) if scale != "odd" else odd_dir()
     got = checks.settlement_amount_quantiles(spark, tables).collect()
     con = duck(tables)
     con.execute(
