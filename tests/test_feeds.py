@@ -51,10 +51,12 @@ def test_evaluation_id_is_null_when_a_part_is_null_and_refresh_keeps_old_rows(sp
     )
     rows = feeds.evaluation_rows(report, "evaluated_on", ["agent", "evaluator"], "dd/MM/yyyy HH:mm", AS_OF)
     got = {r.agent: (r.evaluation_id, r.evaluated_at) for r in rows.collect()}
-    assert got["ann"] == ("01/12/2025 10:00anneve", datetime(2025, 12, 1, 10, 0))
+    assert got["ann"] == ("01/12/2025 10:00-ann-eve", datetime(2025, 12, 1, 10, 0))
     assert got["bob"][0] is None and got["cat"][1] is None
     refreshed = feeds.refresh_evaluations(rows.where("agent = 'ann'"), rows, 15, AS_OF)
-    assert sorted(r.agent for r in refreshed.collect()) == ["ann", "bob"]
+    assert sorted(r.agent for r in refreshed.collect()) == ["ann", "bob", "cat"]
+    again = feeds.refresh_evaluations(refreshed, rows, 15, AS_OF)
+    assert sorted(map(str, again.collect())) == sorted(map(str, refreshed.collect()))
 
 
 def test_latest_tickets_filter_types_and_limit(spark):
@@ -85,9 +87,10 @@ def test_suppressions_keep_all_unsubscribes_and_blocks_in_range(spark):
 
 def test_preamble_csv_drops_banner_and_header_only(spark, tmp_path):
     path = tmp_path / "list.txt"
-    path.write_text('Last Updated: 31/12/2025\nName;Title;Town\n;Mr;Leeds\n"Smith; Jr";Dr;"York"\n', encoding="utf-8")
-    rows = files.scan_csv_preamble(spark, str(path), ["Name", "Title", "Town"], sep=";").collect()
-    assert [(r.Name, r.Title, r.Town) for r in rows] == [(None, "Mr", "Leeds"), ("Smith; Jr", "Dr", "York")]
+    path.write_text('Last Updated: 31/12/2025\nTown;Name;Title\nLeeds;;Mr\n"York";"Smith; Jr";Dr\n;Name;\nHull\n', encoding="utf-8")
+    rows = files.scan_csv_preamble(spark, str(path), ["Name", "Title", "Town", "Other"], sep=";").collect()
+    assert [tuple(r) for r in rows] == [
+        (None, "Mr", "Leeds", None), ("Smith; Jr", "Dr", "York", None), ("Name", None, None, None), (None, None, "Hull", None)]
 
 
 def test_any_encoding_reads_legacy_and_utf16_files(spark, tmp_path):
@@ -128,3 +131,17 @@ def test_truncate_reload_keeps_stored_schema(spark, tmp_path):
     path = store.truncate_reload("t", spark.createDataFrame([("y", 2, "extra")], "b string, a int, c string"))
     reloaded = spark.read.parquet(path)
     assert reloaded.dtypes == [("a", "bigint"), ("b", "string")] and reloaded.count() == 1
+
+
+def test_store_recovers_from_a_failed_write(spark, tmp_path):
+    import pytest
+
+    from coverwise.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", spark.createDataFrame([(1, "a"), (2, "b")], "n int, label string"), ["label"])
+    with pytest.raises(Exception, match="made to fail"):
+        store.replace("t", spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("int").alias("n")))
+    assert spark.read.parquet(store.current_path("t")).count() == 2
+    store.replace("t", spark.createDataFrame([(3, "a")], "n int, label string"), ["label"])
+    assert [tuple(r) for r in spark.read.parquet(store.current_path("t")).collect()] == [(3, "a")]
