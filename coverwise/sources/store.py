@@ -27,10 +27,9 @@ _VERSION_PREFIX = "version_"
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate and output tables.
 
-    Uses the session's ``spark.checkpoint.dir``.  Only when none is set and
-    Spark runs in local mode (a single machine, e.g. tests) does it create and
-    register a temporary folder; a cluster without a shared checkpoint folder
-    is an error rather than a silent write to one machine's disk.
+    Uses the session's ``spark.checkpoint.dir`` or the checkpoint folder set on
+    its context.  A session without one gets a temporary folder only in local
+    mode, where all tasks run on one machine; elsewhere that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -58,17 +57,17 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str) -> list[str]:
+    def _folders(self, name: str) -> list[str]:
+        """Versions of ``name``, also those that a failed write left incomplete."""
         folder = self._Path(f"{self.root}/{name}")
         if not self._fs.exists(folder):
             return []
-        found = []
-        for status in self._fs.listStatus(folder):
-            label = status.getPath().getName()
-            if status.isDirectory() and label.startswith(_VERSION_PREFIX):
-                if self._fs.exists(self._Path(f"{self.root}/{name}/{label}/_SUCCESS")):
-                    found.append(label)
-        return sorted(found)
+        found = [status.getPath().getName() for status in self._fs.listStatus(folder) if status.isDirectory()]
+        return sorted(label for label in found if label.startswith(_VERSION_PREFIX))
+
+    def _versions(self, name: str) -> list[str]:
+        return [label for label in self._folders(name)
+                if self._fs.exists(self._Path(f"{self.root}/{name}/{label}/_SUCCESS"))]
 
     def current_path(self, name: str) -> str | None:
         """Folder of the newest complete version of ``name``, if any."""
@@ -86,8 +85,8 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(path)
 
     def _next_version(self, name: str) -> str:
-        versions = self._versions(name)
-        number = int(versions[-1][len(_VERSION_PREFIX):]) + 1 if versions else 1
+        folders = self._folders(name)
+        number = int(folders[-1][len(_VERSION_PREFIX):]) + 1 if folders else 1
         return f"{self.root}/{name}/{_VERSION_PREFIX}{number:06d}"
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -113,14 +112,3 @@ class TableStore:
         path = self.current_path(name) or self._next_version(name)
         df.write.mode("append").parquet(path)
         return path
-
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> str:
-        """Replace, in one fixed folder, only the partitions ``df`` holds (dynamic overwrite)."""
-        path = f"{self.root}/{name}/partitioned"
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-        return path
