@@ -14,6 +14,8 @@ from typing import Sequence, Union
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverwise.sources.store import run_folder
+
 ColumnOrName = Union[Column, str]
 
 
@@ -84,7 +86,8 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnOrName], name: str =
        of one row costs one row per task from here on.
     2. The distinct rows are range-partitioned and sorted on ``order`` and
        then on every column, a total order, so numbering is repeatable when
-       a lost task is recomputed.  A row's first number is the copies in
+       a lost task is recomputed, and written once, so that counting and
+       numbering see the same partitions.  A row's first number is the copies in
        earlier partitions (one row per partition, broadcast) plus the copies
        before it in its partition.
     3. Copies are expanded in chunks of at most ``chunk`` rows, and chunks
@@ -103,6 +106,9 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnOrName], name: str =
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
     )
+    path = run_folder(spark, "row-numbers")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     per_part = ranged.groupBy("_part").agg(F.sum("_copies").alias("_n"))
     # One row per partition, so a single-partition window here is tiny.
     offsets = per_part.select(

@@ -8,6 +8,7 @@ adds a row and a repeat adds nothing.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -18,6 +19,8 @@ from coverwise.operators.relational import conform_by_name, newest_per_key, rows
 from coverwise.sources.store import TableStore, run_folder
 from coverwise.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 FLAT_COLUMNS = [
     "id", "order_id", "merchant_account_id", "status", "created_at", "authorized_transaction_id",
     "amount", "refunded_transaction_id", "refund_id", "settlement_date", "credit_card_type",
@@ -91,15 +94,20 @@ def payments_from_extract(raw: DataFrame) -> DataFrame:
     return first_arrivals(key_and_sign(flatten_gateway(raw)), F.to_date("created_at"))
 
 
+def created_between(raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Extract rows created from ``first_day`` to the end of ``last_day``."""
+    start = datetime.combine(first_day, datetime.min.time())
+    end = datetime.combine(last_day + timedelta(days=1), datetime.min.time())
+    return raw.where((F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(end)))
+
+
 def batch_for_days(raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Extract rows created in ``[first_day, last_day + 1)``, flattened, keyed and signed.
 
     Within a multi-day batch only the earliest day of each key is kept, so a
     batch of several days appends exactly what day-by-day loads would.
     """
-    start = datetime.combine(first_day, datetime.min.time())
-    end = datetime.combine(last_day + timedelta(days=1), datetime.min.time())
-    window = raw.where((F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(end)))
+    window = created_between(raw, first_day, last_day)
     return first_arrivals(key_and_sign(flatten_gateway(window)), F.to_date("created_at"))
 
 
@@ -141,9 +149,8 @@ def load_gateway_days(spark: SparkSession, raw: DataFrame, store: TableStore, fi
         batches.append((first_day, last_day - timedelta(days=1)))
     batches.append((last_day, last_day))
     for lo, hi in batches:
-        batch = batch_for_days(raw, lo, hi)
-        report["appended"] += append_unseen_payments(store, batch, table)
-    report["read"] = raw.count()
+        report["read"] += created_between(raw, lo, hi).count()
+        report["appended"] += append_unseen_payments(store, batch_for_days(raw, lo, hi), table)
     return report
 
 
@@ -159,8 +166,9 @@ def recon_gateway_daily_load(spark: SparkSession, base: str, first_day: date | N
         lo, hi = _day_span(raw)
         first_day, last_day = first_day or lo, last_day or hi
     store = TableStore(spark, root or run_folder(spark, "gateway-daily-load"))
-    load_gateway_days(spark, raw, store, first_day, last_day)
-    load_gateway_days(spark, raw, store, last_day, last_day)
+    for since in (first_day, last_day):
+        report = load_gateway_days(spark, raw, store, since, last_day)
+        LOG.info("gateway days %s to %s: read %d rows, appended %d", since, last_day, report["read"], report["appended"])
     return store.read("payments", PAYMENTS_SCHEMA)
 
 

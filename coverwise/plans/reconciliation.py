@@ -150,10 +150,7 @@ def ledger(sales_ledger: DataFrame, ledger_codes: DataFrame, policyholders: Data
     negated; a client unknown to the client table gets a NULL key.
     """
     history = sales_ledger.where(F.col("entry_at") >= ts_lit(shift_months(as_of, -LEDGER_HISTORY_MONTHS)))
-    # The code table is a fixed list of ledger codes (a few dozen rows at most).
-    codes = F.broadcast(
-        ledger_codes.where(F.col("reconcilable") == 1).select("ledger_code", "is_refund", "is_contra")
-    )
+    codes = ledger_codes.where(F.col("reconcilable") == 1).select("ledger_code", "is_refund", "is_contra")
     day_start = F.to_date("entry_at").cast("timestamp_ntz")
     window = day_start.between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of))
     entries = history.where(window).join(codes, "ledger_code", "inner")
@@ -363,12 +360,8 @@ def report(settlement_days: DataFrame, a: DataFrame, b: DataFrame, g: DataFrame,
     )
 
 
-# Application whose payment audit rows are checked for settlements without a risk.
-AUDIT_APPLICATION = "MyAccount"
-
-
 def unassigned_cases(audit: DataFrame, web_transactions: DataFrame, policyholders: DataFrame,
-                     settlement_lines: DataFrame, application: str = AUDIT_APPLICATION) -> DataFrame:
+                     settlement_lines: DataFrame, application: str) -> DataFrame:
     """Audit rows of one application whose settlement has risk key 0, with the client attached.
 
     ``audit`` holds ``transaction_reference`` (a payment log id as text),
@@ -387,6 +380,12 @@ def unassigned_cases(audit: DataFrame, web_transactions: DataFrame, policyholder
 
 
 # ---------------------------------------------------------------- queries over a folder of tables
+def recon_unassigned_cases(spark: SparkSession, base: str, application: str = "WebAccount", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Web payments, by their audit rows, whose settlement names no risk."""
+    t = Tables(spark, base)
+    return unassigned_cases(t.payment_audits, t.web_transactions, t.policyholders, recon_settlements(spark, base, as_of), application)
+
+
 def recon_combined_logs(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return combined_logs(Tables(spark, base).payment_logs, as_of)
 

@@ -64,6 +64,9 @@ SCHEMAS: dict[str, str] = {
         "customer struct<first_name: string, last_name: string>, wallet struct<fee: decimal(18,2)>, "
         "status_history array<struct<status: string, timestamp: timestamp_ntz>>, extracted_at timestamp_ntz"
     ),
+    "payment_audits": (
+        "audit_id bigint, audited_at timestamp_ntz, transaction_reference string, correlation_id bigint, application string"
+    ),
     "email_events": (
         "event_id string, client_key string, campaign_id string, campaign_label string, message_id string, "
         "event_type string, event_at timestamp_ntz, loaded_at timestamp_ntz"

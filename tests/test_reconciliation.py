@@ -54,3 +54,35 @@ def test_global_row_number_spreads_copies_and_keeps_order(spark):
     assert sorted(r.n for r in numbered) == list(range(1, len(rows) + 1))
     by_number = [(r.t, r.v) for r in sorted(numbered, key=lambda r: r.n)]
     assert by_number == [(0, "a")] + [(1, "hot")] * 2500 + [(2, "a"), (2, "b"), (3, None), (None, "z")]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_row_numbers_do_not_depend_on_exchange_reuse(spark, tables, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        numbers = sorted(r.row_id for r in recon.recon_gateway_payments(spark, tables).select("row_id").collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_unassigned_cases_keep_each_audit_row_of_the_application_once(spark):
+    # Made-up audit rows: only the first has both the application and a settlement without a risk.
+    audit = spark.createDataFrame([("7", 1, "Web"), ("7", 1, "Phone"), ("8", 1, "Web"), (None, None, "Web")],
+                                  "transaction_reference string, correlation_id bigint, application string")
+    web = spark.createDataFrame([(1, "c")], "transaction_id bigint, customer_key string")
+    clients = spark.createDataFrame([("c", 5)], "customer_key string, client_key bigint")
+    lines = spark.createDataFrame([(7, 0), (7, 0), (8, 3)], "log_id bigint, risk_key bigint")
+    assert [tuple(r) for r in recon.unassigned_cases(audit, web, clients, lines, "Web").collect()] == [("7", 1, 5)]
+
+
+def test_daily_load_reports_the_days_own_rows(spark, tables, tmp_path):
+    from coverwise.plans import gateway
+    from coverwise.sources.store import TableStore
+
+    raw = gateway.read_table(spark, tables, "gateway_transactions")
+    _, day = gateway._day_span(raw)
+    store = TableStore(spark, str(tmp_path))
+    rows = raw.where(F.to_date("created_at") == day).count()
+    assert gateway.load_gateway_days(spark, raw, store, day, day) == {"read": rows, "appended": rows}
+    assert gateway.load_gateway_days(spark, raw, store, day, day) == {"read": rows, "appended": 0}
