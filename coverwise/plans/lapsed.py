@@ -179,3 +179,26 @@ def lapsed_payments_job(spark: SparkSession, base: str, root: str | None = None)
     table, written = run_lapsed_payments_job(spark, base, store)
     LOG.info("lapsed_payments: %d rows written", written)
     return table
+
+
+def refund_cases(matches: DataFrame, risks: DataFrame) -> DataFrame:
+    """One case per lapsed renewal that took money, each ledger line counted once.
+
+    Lines are told apart by their hash, so overlapping rules and repeated rows don't raise the amounts.
+    """
+    lines = matches.groupBy("risk_key", "renewal_seq", "row_hash").agg(
+        F.first("paid_amount").alias("paid"), F.min("entry_at").alias("entry_at"), F.collect_set("rule").alias("rules"))
+    cases = lines.groupBy("risk_key", "renewal_seq").agg(
+        F.count("*").alias("lines"), F.sum(F.coalesce("paid", F.lit(0))).cast("decimal(18,2)").alias("paid"),
+        F.min("entry_at").alias("first_entry_at"), F.max("entry_at").alias("last_entry_at"),
+        *[F.max(F.array_contains("rules", rule)).alias(rule) for rule in RULES])
+    clients = risks.groupBy("risk_key").agg(F.min("client_key").alias("client_key"))
+    named = F.concat_ws(",", *[F.when(F.col(rule), F.lit(rule)) for rule in sorted(RULES)])
+    return cases.join(clients, "risk_key", "left").select(
+        "risk_key", "renewal_seq", "client_key", "lines", "paid", "first_entry_at", "last_entry_at", named.alias("rules"))
+
+
+def lapsed_refund_cases(spark: SparkSession, base: str) -> DataFrame:
+    """The refund worklist: lapsed renewals that took money, with their client."""
+    t = Tables(spark, base)
+    return refund_cases(rule_matches(lapsed_ledger_lines(t.insurer_ledger), t.policy_transactions), t.risks)

@@ -7,7 +7,7 @@ import pytest
 from coverwise.plans import lapsed
 from tests.compare import assert_matches_sql
 
-NAMES = list(lapsed.RULES) + ["lapsed_ledger", "lapsed_payments", "lapsed_summary_by_insurer"]
+NAMES = list(lapsed.RULES) + ["lapsed_ledger", "lapsed_payments", "lapsed_summary_by_insurer", "lapsed_refund_cases"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -15,7 +15,7 @@ def test_matches_sql(spark, tables, name):
     assert_matches_sql(getattr(lapsed, name)(spark, tables), tables, name)
 
 
-@pytest.mark.parametrize("name", ["lapsed_payments", "lapsed_ledger"])
+@pytest.mark.parametrize("name", ["lapsed_payments", "lapsed_ledger", "lapsed_refund_cases"])
 def test_matches_sql_on_odd_tables(spark, odd, name):
     assert_matches_sql(getattr(lapsed, name)(spark, odd), odd, name)
 
@@ -32,3 +32,12 @@ def test_job_writes_what_it_reports(spark, tables, tmp_path):
     assert table.count() == written == lapsed.lapsed_payments(spark, tables).count()
     again, _ = lapsed.run_lapsed_payments_job(spark, tables, store)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)
+
+
+def test_supplied_underpayments_are_stacked_without_a_hash(spark, tables):
+    found = lapsed.lapsed_payments(spark, tables)
+    t = lapsed.Tables(spark, tables)
+    lines = lapsed.lapsed_ledger_lines(t.insurer_ledger)
+    under = found.limit(3).drop("row_hash")
+    stacked = lapsed.overpayments(lines, t.policy_transactions, under)
+    assert stacked.count() == found.count() + 3 and stacked.where("row_hash IS NULL").count() == 3
