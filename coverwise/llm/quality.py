@@ -19,7 +19,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverwise.llm.arrays import owners, text_slices, words_of
+from coverwise.llm.arrays import mix, owners, text_slices, words_of
 from coverwise.llm.repeats import batches_of, in_rows
 
 META_BUCKETS = 64
@@ -138,7 +138,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000, unla
     others = others.distinct().join(known, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
     sample = _with_buckets(docs).join(F.broadcast(picked.union(others)), "doc_id")
     rows = sample.mapInArrow(_features, "doc_id long, quality int, features array<float>").toArrow()
-    order = np.argsort(rows.column("doc_id").to_numpy(), kind="stable")
+    order = np.argsort(mix(rows.column("doc_id").to_numpy().view(np.uint64)), kind="stable")
     label = rows.column("quality").to_numpy()[order]
     if min((label[label >= 0][::4] == k).sum() for k in (0, 1)) == 0 or len({*label[label >= 0]}) < 2:
         return None
