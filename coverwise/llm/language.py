@@ -168,7 +168,7 @@ class LanguageModel:
         return weights / weights.sum(axis=1, keepdims=True)
 
 
-def fit_languages(known: DataFrame, most_sequences: int = 300_000, calibrated_on: int = 2_000) -> LanguageModel:
+def fit_languages(known: DataFrame, most_sequences: int = 300_000, calibrated_on: int = 1_000) -> LanguageModel:
     """Learn from all rows of ``known`` (columns ``lang, text``; rows with a null in either are skipped).
 
     A model keeps at most ``most_sequences`` sequences.  Rejection and scores are calibrated on ``calibrated_on`` rows.
@@ -181,7 +181,8 @@ def fit_languages(known: DataFrame, most_sequences: int = 300_000, calibrated_on
     sample = known.orderBy(F.xxhash64("text")).limit(calibrated_on).toPandas()
     sample = sample[sample["lang"].isin(list(models))]
     if len(sample):
-        entropies, lettered = model.entropies(sample["text"].tolist())
+        parts = [model.entropies(texts) for _, texts in text_groups(pa.array(sample["text"], pa.string()), 64)]
+        entropies, lettered = (np.concatenate(x) for x in zip(*parts, strict=True))
         truth = np.array([list(models).index(x) for x in sample["lang"]])
         own = entropies[np.arange(len(truth)), truth]
         for i in range(len(models)):
