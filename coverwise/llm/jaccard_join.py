@@ -25,13 +25,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.broadcast import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverwise.llm.arrays import CASELESS_VALUES, SpanHash, mix, owners, signed, text_slices, words_of
 from coverwise.llm.steps import components, saved
 
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
+FILTER_BITS = 24
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
 
@@ -137,21 +139,38 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
             yield pa.RecordBatch.from_arrays([signed(found[keep]), signed(ids[of[keep]])], ["signature", "set_id"])
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set that ``wanted`` may name: its bit for the set's lowest bits is on."""
     for batch in batches:
         for _, hashes, bounds in shingle_sets(batch.column("text"), width):
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), signed(hashes))
-            yield pa.RecordBatch.from_arrays([signed(set_ids(hashes, bounds)), lists], ["set_id", "shingles"])
+            ids = set_ids(hashes, bounds)
+            low = (ids & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+            kept = (wanted.value[low >> 6] >> (low & 63).astype(np.uint64)) & np.uint64(1) == 1
+            sizes = np.diff(bounds)
+            ends = np.concatenate([[0], np.cumsum(sizes[kept])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), signed(hashes[np.repeat(kept, sizes)]))
+            yield pa.RecordBatch.from_arrays([signed(ids[kept]), lists], ["set_id", "shingles"])
+
 
+def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of sets whose Jaccard similarity is at least ``percent``.
 
-def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of sets whose Jaccard similarity is at least ``percent``."""
+    Shingles are listed only for sets in ``pairs``.  These are picked out in the scan by a
+    bitmap of fixed size; what it lets through beyond them finds no partner in the joins.
+    """
+    place = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1)
+    bits = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy(F.shiftright(place, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(id & 63 AS int))")).alias("bits")).toPandas()
+    wanted = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    wanted[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    listing = partial(_list_shingles, width=width, wanted=docs.sparkSession.sparkContext.broadcast(wanted))
+    shingles = saved(docs.mapInArrow(listing, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingles")
     common = F.size(F.array_intersect("x", "y"))
-    return (
+    found = (
         pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b")
         .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
-        .select("a", "b")
     )
+    return saved(found.select("a", "b"), "set-links")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -170,13 +189,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                                       f"doc_id long, n_shingles long, set_id long, {columns}"), "shingle-sets")
     sets = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_SKETCH)])
 
-    placed = docs.mapInArrow(partial(_sign, width=width, percent=percent), "signature long, set_id long").repartition("signature")
-    shared = placed.groupBy("signature").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top")
-    members = saved(placed.join(shared.drop("top").hint("shuffle_hash"), "signature"), "signatures").distinct()
-
-    needed = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
-    shingles = saved(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                     .mapInArrow(partial(_list_shingles, width=width), "set_id long, shingles array<long>"), "shingles")
+    signed_sets = docs.mapInArrow(partial(_sign, width=width, percent=percent), "signature long, set_id long")
+    together = Window.partitionBy("signature")
+    shared = signed_sets.select("*", F.min("set_id").over(together).alias("hub"), F.max("set_id").over(together).alias("top"))
+    members = saved(shared.where("hub < top").drop("top").distinct(), "signatures")
 
     sizes = sets.drop("doc_id")
     left = sizes.toDF("a", *[f"a_{c}" for c in sizes.columns[1:]])
@@ -187,21 +203,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         f"AND ({differing}) * {100 + percent} <= {100 - percent} * (a_n_shingles + b_n_shingles)")
 
     with_hubs = members.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = saved(_similar(with_hubs.join(left, "a").join(right, "b").where(possible).select("a", "b"), shingles, percent), "set-links")
+    candidates = saved(with_hubs.join(left, "a").join(right, "b").where(possible).select("a", "b"), "set-pairs")
+    links = _similar(docs, candidates, width, percent)
     groups = components(links)
 
     labelled = (
         members.select("signature", "set_id").join(groups.toDF("set_id", "root"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
-    mixed = labelled.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_sets = saved(labelled.join(mixed.select("signature"), "signature").join(sizes, "set_id"), "open-sets")
+    mixed = labelled.select("*", F.min("root").over(together).alias("low"), F.max("root").over(together).alias("high"))
+    open_sets = saved(mixed.where("low < high").select("set_id", "signature", "root").join(sizes, "set_id"), "open-sets")
     one = open_sets.toDF("a", "signature", "a_root", *left.columns[1:])
     two = open_sets.toDF("b", "signature", "b_root", *right.columns[1:])
-    across = one.join(two, (one.signature == two.signature) & F.expr("a < b AND a_root <> b_root") & possible).select("a", "b").distinct()
-    more = saved(_similar(across, shingles, percent), "set-links")
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    across = one.join(two, (one.signature == two.signature) & F.expr("a < b AND a_root <> b_root") & possible)
+    across = saved(across.select("a", "b").distinct(), "set-pairs")
+    if not across.isEmpty():
+        groups = components(links.union(_similar(docs, across, width, percent)))
 
     grouped = described.select("doc_id", "n_shingles", "set_id").join(groups.toDF("set_id", "root"), "set_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
