@@ -84,6 +84,23 @@ def parity_sketch(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(odd.reshape(-1, bits), axis=1).view(np.int64)
 
 
+def long_sketch(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The same bits for sets that would fill a ``parity_sketch``, with one to two bits a shingle; empty for other sets.
+
+    A shingle's bit is its hash modulo the number of bits, a power of two, so a sketch of twice
+    the length becomes comparable when its halves are combined by exclusive or.
+    """
+    sizes = np.diff(bounds)
+    bits = np.where(sizes > SKETCH_WORDS * 64, np.exp2(np.ceil(np.log2(np.maximum(sizes, 1)))), 0).astype(np.int64)
+    begins = np.concatenate([[0], np.cumsum(bits)])
+    row = owners(bounds)
+    long = bits[row] > 0
+    row, hashes = row[long], hashes[long]
+    cell = begins[row] + (hashes & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=begins[-1]) & 1).astype(bool)
+    return pa.ListArray.from_arrays(pa.array((begins // 64).astype(np.int32)), pa.array(np.packbits(odd).view(np.int64)))
+
+
 def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of each set, with the index of the set that gives each."""
     tops, differences = size_bands(percent), most_differences(percent)
@@ -123,8 +140,8 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             sketch = parity_sketch(hashes, bounds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[rows], pa.array(np.diff(bounds)), signed(set_ids(hashes, bounds)),
-                 *[pa.array(sketch[:, i]) for i in range(SKETCH_WORDS)]],
-                ["doc_id", "n_shingles", "set_id", *_SKETCH])
+                 *[pa.array(sketch[:, i]) for i in range(SKETCH_WORDS)], long_sketch(hashes, bounds)],
+                ["doc_id", "n_shingles", "set_id", *_SKETCH, "long_sketch"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -152,6 +169,21 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], width: int, wanted: Broadc
             yield pa.RecordBatch.from_arrays([signed(ids[kept]), lists], ["set_id", "shingles"])
 
 
+def _without_distant(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those of long sets whose long sketches differ in more bits than similar sets can."""
+    sketches = described.where(F.size("long_sketch") > 0).select("set_id", "n_shingles", "long_sketch").dropDuplicates(["set_id"])
+    both = pairs.join(sketches.toDF("b", "m", "y"), "b", "left").join(sketches.toDF("a", "n", "x"), "a", "left")
+
+    def folded(one: str, other: str) -> str:
+        half = f"size({other})"
+        return (f"IF(size({one}) = 2 * {half}, zip_with(slice({one}, 1, {half}), slice({one}, {half} + 1, {half}), "
+                f"(p, q) -> p ^ q), {one})")
+
+    differing = f"aggregate(zip_with({folded('x', 'y')}, {folded('y', 'x')}, (p, q) -> bit_count(p ^ q)), 0, (s, v) -> s + v)"
+    distant = F.expr(f"{differing} * {100 + percent} > {100 - percent} * (n + m)")
+    return both.where(~F.coalesce(distant, F.lit(False))).select("a", "b")
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets whose Jaccard similarity is at least ``percent``.
 
@@ -186,7 +218,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     columns = ", ".join(f"{c} long" for c in _SKETCH)
     described = saved(docs.mapInArrow(partial(_describe, width=width),
-                                      f"doc_id long, n_shingles long, set_id long, {columns}"), "shingle-sets")
+                                      f"doc_id long, n_shingles long, set_id long, {columns}, long_sketch array<long>"),
+                      "shingle-sets")
     sets = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_SKETCH)])
 
     signed_sets = docs.mapInArrow(partial(_sign, width=width, percent=percent), "signature long, set_id long")
@@ -203,7 +236,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         f"AND ({differing}) * {100 + percent} <= {100 - percent} * (a_n_shingles + b_n_shingles)")
 
     with_hubs = members.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    candidates = saved(with_hubs.join(left, "a").join(right, "b").where(possible).select("a", "b"), "set-pairs")
+    near_hubs = with_hubs.join(left, "a").join(right, "b").where(possible).select("a", "b")
+    candidates = saved(_without_distant(near_hubs, described, percent), "set-pairs")
     links = _similar(docs, candidates, width, percent)
     groups = components(links)
 
@@ -216,7 +250,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     one = open_sets.toDF("a", "signature", "a_root", *left.columns[1:])
     two = open_sets.toDF("b", "signature", "b_root", *right.columns[1:])
     across = one.join(two, (one.signature == two.signature) & F.expr("a < b AND a_root <> b_root") & possible)
-    across = saved(across.select("a", "b").distinct(), "set-pairs")
+    across = saved(_without_distant(across.select("a", "b").distinct(), described, percent), "set-pairs")
     if not across.isEmpty():
         groups = components(links.union(_similar(docs, across, width, percent)))
 

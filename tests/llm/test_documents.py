@@ -61,6 +61,26 @@ def test_near_duplicates_equal_all_pairs_comparison(docs, texts):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_long_near_duplicates_are_split_at_the_threshold(spark):
+    def words(n):
+        return [f"w{next(fresh)}" for _ in range(n)]
+
+    fresh = iter(range(10**6))
+    rows, expected = [], {}
+    for n in (1000, 1100, 2040, 2300, 5000):
+        base = words(n + 4)
+        tail, short = n // 9, -(-n * 4 // 5)
+        first = 10 * len(rows)
+        variants = [(base, first), (base[:n + 4 - tail] + words(tail), first), (base[:short + 4], first)]
+        other, third = words(n + 4), words(n + 4)
+        variants += [(other, None), (other[:n + 3 - tail] + words(tail + 1), None), (third, None), (third[:short + 3], None)]
+        for i, (text, root) in enumerate(variants):
+            rows.append((first + i, " ".join(text)))
+            expected[first + i] = first + i if root is None else root
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected
+
+
 def test_signatures_meet_for_every_similar_pair():
     rng = np.random.default_rng(2)
     for _ in range(300):
