@@ -121,8 +121,9 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, rotations: int = 3,
         return rows.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
     dims, n = lengths
     distinct = saved(distinct.where(F.size("embedding") == dims), "vectors")
-    learned_on = distinct.orderBy(F.xxhash64("node")).limit(sample).select("embedding").toArrow()
-    turned = learn_rotations(unit_vectors(learned_on.column(0).combine_chunks(), dims), rotations)
+    picked = distinct.select("node").orderBy(F.xxhash64("node")).limit(sample)
+    learned_on = distinct.join(F.broadcast(picked), "node").select("node", "embedding").toArrow().sort_by("node")
+    turned = learn_rotations(unit_vectors(learned_on.column("embedding").combine_chunks(), dims), rotations)
     bits = min(max(1, round(np.log2(max(2, n / bucket)))), 30, rotations * dims)
 
     placed = distinct.mapInArrow(
