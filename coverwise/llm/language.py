@@ -171,14 +171,16 @@ class LanguageModel:
 def fit_languages(known: DataFrame, most_sequences: int = 300_000, calibrated_on: int = 1_000) -> LanguageModel:
     """Learn from all rows of ``known`` (columns ``lang, text``; rows with a null in either are skipped).
 
-    A model keeps at most ``most_sequences`` sequences.  Rejection and scores are calibrated on ``calibrated_on`` rows.
+    A model keeps at most ``most_sequences`` sequences.  Rejection and scores are calibrated on ``calibrated_on`` different texts.
     """
     known = known.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     counts = gram_counts(known, most_sequences).toPandas()
     models = {lang: CharacterModel(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy())
               for lang, rows in sorted(counts.groupby("lang"))}
     model = LanguageModel(models, np.full(len(models), np.inf))
-    sample = known.orderBy(F.xxhash64("text")).limit(calibrated_on).toPandas()
+    keyed = known.withColumn("key", F.xxhash64("text"))
+    picked = keyed.select("lang", "key").distinct().orderBy("key", "lang").limit(calibrated_on)  # keys first: no task sends texts that are not used
+    sample = keyed.join(F.broadcast(picked), ["lang", "key"]).dropDuplicates(["lang", "key"]).toPandas()
     sample = sample[sample["lang"].isin(list(models))]
     if len(sample):
         parts = [model.entropies(texts) for _, texts in text_groups(pa.array(sample["text"], pa.string()), 64)]
