@@ -20,20 +20,34 @@ from coverwise.llm.repeats import batches_of
 from coverwise.llm.steps import components, saved
 
 
-def learn_rotations(sample: np.ndarray, rotations: int, steps: int = 30, seed: int = 5) -> np.ndarray:
-    """Rotations under which the signs of the vectors' coordinates quantise them best (rotations, dims, dims)."""
+def learn_rotations(sample: np.ndarray, bits: int, cosine: float, recall: float, least: int = 3, steps: int = 30, seed: int = 5) -> np.ndarray:
+    """Rotations under which the signs of the vectors' coordinates quantise them best (rotations, dims, dims).
+
+    There are at least ``least``, and so many that a share ``recall`` of vectors meets a partner at ``cosine`` in some
+    table with keys of ``bits``: the longer the keys, the more.  Later ones are fitted in fewer steps, so that they do not all end alike.
+    """
     rng = np.random.default_rng(seed)
     dims = sample.shape[1]
     _, axes = np.linalg.eigh(sample.T @ sample)
-    learned = []
-    for _ in range(rotations):
+    tried = sample[rng.integers(len(sample), size=4000)]
+    away = rng.standard_normal(tried.shape)
+    away -= (away * tried).sum(axis=1, keepdims=True) * tried
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-6)
+    partners = cosine * tried + np.sqrt(max(0.0, 1 - cosine ** 2)) * away
+    learned, same = [], np.zeros((len(tried), 0), bool)
+    missed = np.ones(len(tried), bool)
+    while len(learned) < least or missed.mean() > 1 - recall:
         rotation, _ = np.linalg.qr(rng.standard_normal((dims, dims)))
         rotation = axes @ rotation
-        for _ in range(steps):
+        for _ in range(steps - max(0, len(learned) - least)):
             signs = np.where(sample @ rotation >= 0, 1.0, -1.0)
             left, _, right = np.linalg.svd(sample.T @ signs)
             rotation = left @ right
         learned.append(rotation)
+        same = np.concatenate([same, (tried @ rotation >= 0) == (partners @ rotation >= 0)], axis=1)
+        tables = same.shape[1] // bits
+        missed &= ~same[:, :tables * bits].reshape(len(same), tables, bits).all(axis=2).any(axis=1)
+        same = same[:, tables * bits:]
     return np.array(learned)
 
 
@@ -74,8 +88,8 @@ def linked_rows(near: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _compare(dims: int, cosine: float) -> Callable[[pa.Table], pa.Table]:
-    def compare(table: pa.Table) -> pa.Table:
+def _compare(dims: int, cosine: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("node")
         column = lambda name: table.column(name).combine_chunks()
         vectors, node, part = unit_vectors(column("embedding"), dims), column("node").to_numpy(), column("part").to_numpy()
@@ -83,7 +97,7 @@ def _compare(dims: int, cosine: float) -> Callable[[pa.Table], pa.Table]:
         copies, place = column("copies").to_numpy(), column("place")[0].as_py()
         near = np.zeros((len(node), len(node)), bool)
         links = np.zeros(len(node), np.int64)
-        across = part.min() != part.max()
+        across = key[2].as_py() != key[3].as_py()  # one of two parts can be empty
         for a in range(0, len(node), 256):
             rows = slice(a, a + 256)
             found = vectors[rows] @ vectors.T >= cosine
@@ -103,10 +117,11 @@ def _compare(dims: int, cosine: float) -> Callable[[pa.Table], pa.Table]:
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = 0.9, rotations: int = 3, bucket: int = 256,
-                 block: int = 2048, sample: int = 20_000) -> DataFrame:
+                 block: int = 2048, sample: int = 20_000, recall: float = 0.95) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``embeddings`` (columns ``vec_id, embedding``).
 
-    Links join vectors whose cosine is at least ``cosine``; every link given is real, and more ``rotations`` miss fewer.
+    Links join vectors whose cosine is at least ``cosine``; every link given is real.  There are at least
+    ``rotations`` rotations, and enough for an expected share ``recall`` of the links at ``cosine`` itself; closer vectors are missed less.
     Rotations are learned on at most ``sample`` vectors; all are indexed.  Keys get a bit longer whenever the
     number of vectors doubles, so that a table's buckets hold about ``bucket`` vectors; larger ones are compared in blocks of ``block``.
     A null or zero vector, one with null or non-finite components, and one not as long as most link with nothing.  Repeated
@@ -123,8 +138,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, rotations: int = 3,
     distinct = saved(distinct.where(F.size("embedding") == dims), "vectors")
     picked = distinct.select("node").orderBy(F.xxhash64("node")).limit(sample)
     learned_on = distinct.join(F.broadcast(picked), "node").select("node", "embedding").toArrow().sort_by("node")
-    turned = learn_rotations(unit_vectors(learned_on.column("embedding").combine_chunks(), dims), rotations)
     bits = min(max(1, round(np.log2(max(2, n / bucket)))), 30, rotations * dims)
+    turned = learn_rotations(unit_vectors(learned_on.column("embedding").combine_chunks(), dims), bits, cosine, recall, rotations)
 
     placed = distinct.mapInArrow(
         partial(_place, rotations=embeddings.sparkSession.sparkContext.broadcast(turned), bits=bits),

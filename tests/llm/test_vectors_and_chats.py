@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from coverwise.llm.preferences import preference_examples
-from coverwise.llm.vectors import near_vectors
+from coverwise.llm.vectors import learn_rotations, near_vectors, substrings
 
 
 def test_links_equal_all_pairs_cosines(spark):
@@ -26,6 +27,19 @@ def test_links_equal_all_pairs_cosines(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("vectors", [80_000, 5_000_000, 100_000_000])
+def test_long_keys_of_large_tables_find_partners_at_the_threshold(vectors):
+    rng = np.random.default_rng(1)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    bits = round(np.log2(vectors / 256))
+    sample = unit(rng.standard_normal((3000, 64)))
+    away = rng.standard_normal(sample.shape)
+    away = unit(away - (away * sample).sum(axis=1, keepdims=True) * sample)
+    rotations = learn_rotations(sample, bits, cosine=0.9, recall=0.95)
+    met = substrings(sample, rotations, bits) == substrings(0.9 * sample + np.sqrt(0.19) * away, rotations, bits)
+    assert met.any(axis=1).mean() > 0.92
+
+
 def test_shared_turns_become_the_prompt_once(spark):
     schema = "pair_id long, turn int, role string, text string, prompt string"
     # Made-up chat turns.
