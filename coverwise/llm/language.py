@@ -78,19 +78,19 @@ def _count(batches: Iterator[pa.RecordBatch], kept: int = 1 << 22) -> Iterator[p
         yield from batches_of({"lang": pa.array([lang] * len(grams), pa.string()), "gram": grams, "n": n})
 
 
-def gram_counts(known: DataFrame, most: int) -> DataFrame:
-    """``lang, gram, n`` over all of ``known``; per language, rare sequences go until at most ``most`` are left."""
+def gram_counts(known: DataFrame) -> DataFrame:
+    """``lang, gram, n`` over all of ``known``."""
     counts = known.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = saved(counts.withColumn("rarity", F.floor(F.log2("n"))), "sequences")
-    by_rarity = counts.groupBy("lang", "rarity").count().orderBy("lang", F.desc("rarity")).collect()
-    least: dict[str, int] = {}
-    total: dict[str, int] = {}
-    for lang, rarity, n in by_rarity:
-        total[lang] = total.get(lang, 0) + n
-        if total[lang] <= most:
-            least[lang] = rarity
-    limits = known.sparkSession.createDataFrame(sorted(least.items()) or [("", 0)], "lang string, least long")
-    return counts.join(F.broadcast(limits), "lang").where("rarity >= least").select("lang", "gram", "n")
+    return saved(counts, "sequences")
+
+
+def character_models(counts: DataFrame) -> dict[str, CharacterModel]:
+    """A model of every sequence in ``counts`` for each language; they are fetched one language at a time."""
+    models = {}
+    for lang in sorted(row.lang for row in counts.select("lang").distinct().collect()):
+        rows = counts.where(F.col("lang") == lang).select("gram", "n").toArrow()
+        models[lang] = CharacterModel(rows.column("gram").to_numpy().view(np.uint64), rows.column("n").to_numpy())
+    return models
 
 
 class CharacterModel:
@@ -112,7 +112,7 @@ class CharacterModel:
     def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = mix(keys)
         order = np.argsort(hashes)
-        return hashes[order], values[order]
+        return hashes[order], values[order].astype(np.float32)
 
     @staticmethod
     def _find(keys: np.ndarray, hashes: np.ndarray, values: np.ndarray, other: float) -> np.ndarray:
@@ -168,15 +168,13 @@ class LanguageModel:
         return weights / weights.sum(axis=1, keepdims=True)
 
 
-def fit_languages(known: DataFrame, most_sequences: int = 300_000, calibrated_on: int = 1_000) -> LanguageModel:
+def fit_languages(known: DataFrame, calibrated_on: int = 1_000) -> LanguageModel:
     """Learn from all rows of ``known`` (columns ``lang, text``; rows with a null in either are skipped).
 
-    A model keeps at most ``most_sequences`` sequences.  Rejection and scores are calibrated on ``calibrated_on`` different texts.
+    Models keep every sequence, so they grow with the variety of the texts.  Rejection and scores are calibrated on ``calibrated_on`` different texts.
     """
     known = known.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = gram_counts(known, most_sequences).toPandas()
-    models = {lang: CharacterModel(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy())
-              for lang, rows in sorted(counts.groupby("lang"))}
+    models = character_models(gram_counts(known))
     model = LanguageModel(models, np.full(len(models), np.inf))
     keyed = known.withColumn("key", F.xxhash64("text"))
     picked = keyed.select("lang", "key").distinct().orderBy("key", "lang").limit(calibrated_on)  # keys first: no task sends texts that are not used

@@ -177,6 +177,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language.identified(alien, model).first().rejected
 
 
+def test_language_models_keep_every_sequence(spark):
+    # Made-up text: random ideographs, so that nearly every sequence is a new one.
+    texts = ["".join(map(chr, row)) for row in np.random.default_rng(3).integers(0x4E00, 0x9000, (8, 40_000))]
+    model = language.fit_languages(spark.createDataFrame([("xx", t) for t in texts], "lang string, text string"))
+    seen = {("   " + t)[i:i + 4] for t in texts for i in range(len(t))}
+    assert len(seen) > 300_000
+    assert len(model.models["xx"].levels[-1][0]) == len(seen)
+
+
 def test_quality_model_finds_held_out_junk(spark):
     # Made-up documents: junk carries symbols after every word.
     rng = random.Random(3)
