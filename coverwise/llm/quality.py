@@ -2,14 +2,14 @@
 
 One classifier sees only a document's text, the other only what is recorded about
 it: source, language and length.  Both start from the labelled documents.  In each round
-each labels the unlabelled documents that it is sure about, and the other learns from
-them too.  At the end both are calibrated on labelled documents kept aside, so a view that
+each labels all unlabelled documents that it is sure about, and the other learns from
+them too; Spark sums what a regression needs of them.  At the end both are calibrated on labelled documents kept aside, so a view that
 tells nothing has no say, and every document gets the combined score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from coverwise.llm.arrays import mix, owners, text_slices, words_of
 from coverwise.llm.repeats import batches_of, in_rows
+from coverwise.llm.steps import saved
 
 META_BUCKETS = 64
 
@@ -62,32 +63,48 @@ def _with_buckets(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Logistic:
-    """Logistic regression on standardised features."""
+    """Logistic regression: a weight for each feature, and the intercept last."""
 
-    mean: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> Logistic:
-        mean, scale = x.mean(axis=0), x.std(axis=0) + 0.05
-        x = np.column_stack([(x - mean) / scale, np.ones(len(x))])
-        weights = np.zeros(x.shape[1])
-        ridge = np.full(len(weights), penalty)
-        ridge[-1] = 1e-6
-        for _ in range(steps):
-            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge)
-            weights += np.linalg.solve(curve, x.T @ (y - p) - ridge * weights)
-        return cls(mean, scale, weights)
-
     def margin(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1], -30, 30)
+        return np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)
 
     def chance(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-self.margin(x)))
 
 
+def slope_and_curve(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope (first row) and curvature (the others) of the likelihood at ``weights``, summed over the rows of ``x``."""
+    p = Logistic(weights).chance(x)
+    x = np.column_stack([x, np.ones(len(x))])
+    return np.vstack([(y - p) @ x, (x * (p * (1 - p) + 1e-6)[:, None]).T @ x])
+
+
+def fitted(sums: Callable[[list[np.ndarray]], list[np.ndarray]], sizes: list[int], penalty: float = 1.0, steps: int = 12) -> tuple[Logistic, ...]:
+    """Regressions on standardised features, one for each of ``sizes``; ``sums`` gives ``slope_and_curve`` over all rows for each one's weights."""
+    weights = [np.zeros(size + 1) for size in sizes]
+    standard = [np.zeros(size + 1) for size in sizes]
+    turn: list[np.ndarray] = []
+    for step in range(steps):
+        moves = []
+        for i, found in enumerate(sums(weights)):
+            slope, curve = found[0], found[1:]
+            if step == 0:  # all rows weigh the same here, so the curvature tells means and variances
+                mean = curve[-1, :-1] / curve[-1, -1]
+                scale = np.sqrt(np.maximum(curve.diagonal()[:-1] / curve[-1, -1] - mean ** 2, 0)) + 0.05
+                turn.append(np.diag(np.append(1 / scale, 1.0)))
+                turn[i][-1, :-1] = -mean / scale
+            ridge = np.append(np.full(sizes[i], penalty), 1e-6)
+            move = np.linalg.solve(turn[i].T @ curve @ turn[i] + np.diag(ridge), turn[i].T @ slope - ridge * standard[i])
+            standard[i] = standard[i] + move
+            weights[i] = turn[i] @ standard[i]
+            moves.append(np.abs(move).max())
+        if max(moves) < 1e-3:
+            break
+    return tuple(Logistic(w) for w in weights)
+
+
 @dataclass
 class QualityModel:
     text: Logistic
@@ -98,22 +115,45 @@ class QualityModel:
         return self.combined.chance(np.column_stack([self.text.margin(text), self.metadata.margin(metadata)]))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, rounds: int, sure: float) -> QualityModel:
-    """Fit both views; ``label`` is 1, 0 or, for unlabelled rows, -1."""
-    known = np.flatnonzero(label >= 0)
-    aside = np.zeros(len(label), bool)
-    aside[known[::4]] = True
-    taught = [np.where(aside, -1, label), np.where(aside, -1, label)]
-    fit = lambda i: Logistic.fit(views[i][taught[i] >= 0], taught[i][taught[i] >= 0])
-    models = [fit(0), fit(1)]
-    for _ in range(rounds):
+def taught(views: tuple[np.ndarray, np.ndarray], history: list[tuple[Logistic, ...]], sure: float) -> list[np.ndarray]:
+    """What each view has been taught about unlabelled rows: the label that the other was first sure of, or -1."""
+    label = [np.full(len(view), -1) for view in views]
+    for models in history:
         for i, other in ((0, 1), (1, 0)):
             chance = models[i].chance(views[i])
-            new = (label < 0) & (taught[other] < 0) & ((chance >= sure) | (chance <= 1 - sure))
-            taught[other] = np.where(new, chance > 0.5, taught[other])
-        models = [fit(0), fit(1)]
-    margins = np.column_stack([m.margin(v) for m, v in zip(models, views, strict=True)])
-    return QualityModel(*models, Logistic.fit(margins[aside], label[aside]))
+            new = (label[other] < 0) & ((chance >= sure) | (chance <= 1 - sure))
+            label[other] = np.where(new, chance > 0.5, label[other])
+    return label
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, rounds: int,
+             others: Callable[[list[tuple[Logistic, ...]], list[np.ndarray]], list[np.ndarray]]) -> QualityModel:
+    """Fit both views to labelled rows and, by the sums that ``others`` gives, to what they teach each other about unlabelled ones."""
+    aside = np.arange(len(label)) % 4 == 0
+    learned_on = [view[~aside] for view in views]
+    own = lambda weights: [slope_and_curve(x, label[~aside], w) for x, w in zip(learned_on, weights, strict=True)]
+    sizes = [view.shape[1] for view in views]
+    history = [fitted(own, sizes)]
+    for _ in range(rounds):
+        history.append(fitted(lambda weights: [a + b for a, b in zip(own(weights), others(history, weights), strict=True)], sizes))
+    margins = np.column_stack([m.margin(v[aside]) for m, v in zip(history[-1], views, strict=True)])
+    return QualityModel(*history[-1], *fitted(lambda weights: [slope_and_curve(margins, label[aside], weights[0])], [2]))
+
+
+def _views(features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    both = features.flatten().to_numpy().reshape(len(features), -1).astype(np.float64)
+    split = both.shape[1] - 2 * META_BUCKETS - 1
+    return both[:, :split], both[:, split:]
+
+
+def _taught_sums(batches: Iterator[pa.RecordBatch], history: list[tuple[Logistic, ...]], weights: list[np.ndarray], sure: float) -> Iterator[pa.RecordBatch]:
+    total = [np.zeros((len(w) + 1, len(w))) for w in weights]
+    for whole in batches:
+        for first in range(0, whole.num_rows, 2048):
+            views = _views(whole.slice(first, 2048).column("features"))
+            for i, label in enumerate(taught(views, history, sure)):
+                total[i] += slope_and_curve(views[i][label >= 0], label[label >= 0], weights[i])
+    yield pa.RecordBatch.from_pydict({"sums": pa.array([np.concatenate([t.ravel() for t in total])], pa.list_(pa.float64()))})
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,26 +165,30 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "features": pa.ListArray.from_arrays(offsets, pa.array(both.ravel().astype(np.float32)))})
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000, unlabelled: int = 4_000,
-                rounds: int = 3, sure: float = 0.99) -> QualityModel | None:
-    """Co-train on at most ``labelled`` rows of ``labels`` (``doc_id, quality``) and about ``unlabelled`` other documents.
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000, rounds: int = 3, sure: float = 0.99) -> QualityModel | None:
+    """Co-train on at most ``labelled`` rows of ``labels`` (``doc_id, quality``) and all documents without a label.
 
     A document labelled both ways counts as bad.  Without labels of both kinds there is no model (None).
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long")).agg(
         F.min("quality").cast("int").alias("quality"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
-    others = docs.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled)
-    others = others.distinct().join(known, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
-    sample = _with_buckets(docs).join(F.broadcast(picked.union(others)), "doc_id")
-    rows = sample.mapInArrow(_features, "doc_id long, quality int, features array<float>").toArrow()
+    features = lambda rows: rows.mapInArrow(_features, "doc_id long, quality int, features array<float>")
+    rows = features(_with_buckets(docs).join(F.broadcast(picked), "doc_id")).toArrow()
     order = np.argsort(mix(rows.column("doc_id").to_numpy().view(np.uint64)), kind="stable")
     label = rows.column("quality").to_numpy()[order]
-    if min((label[label >= 0][::4] == k).sum() for k in (0, 1)) == 0 or len({*label[label >= 0]}) < 2:
+    if min((label[::4] == k).sum() for k in (0, 1)) == 0 or len({*label}) < 2:
         return None
-    both = rows.column("features").combine_chunks().flatten().to_numpy().reshape(len(label), -1)[order].astype(np.float64)
-    split = both.shape[1] - 2 * META_BUCKETS - 1
-    return co_train((both[:, :split], both[:, split:]), label, rounds, sure)
+    unlabelled = features(_with_buckets(docs).withColumn("quality", F.lit(-1))).join(known, "doc_id", "left_anti")  # features are shorter than texts
+    unlabelled = saved(unlabelled.select("features"), "unlabelled").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+
+    def others(history: list[tuple[Logistic, ...]], weights: list[np.ndarray]) -> list[np.ndarray]:
+        sums = unlabelled.mapInArrow(partial(_taught_sums, history=history, weights=weights, sure=sure), "sums array<double>").toArrow()
+        sizes = [(len(w) + 1) * len(w) for w in weights]
+        total = sums.column("sums").combine_chunks().flatten().to_numpy().reshape(-1, sum(sizes)).sum(axis=0)
+        return [part.reshape(-1, len(w)) for part, w in zip(np.split(total, sizes[:1]), weights, strict=True)]
+
+    return co_train(_views(rows.column("features").combine_chunks().take(pa.array(order))), label, rounds=rounds, others=others)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -197,6 +197,27 @@ def test_quality_model_finds_held_out_junk(spark):
     assert len(got) == 401 and all(got[i] == (i % 4 != 0) for i in range(200, 400))
 
 
+def test_quality_views_teach_each_other_about_all_unlabelled_documents(spark, monkeypatch):
+    # Made-up documents: source and length tell junk from good ones, as symbols in the text do.
+    rows = [(i, "good words here " * 9 if i % 2 else "*** ### " * 9, "en", f"s{i % 2}", 100 + i % 2) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    seen = []
+    co_train = quality.co_train
+
+    def watched(views, label, rounds, others):
+        def counted(history, weights):
+            sums = others(history, weights)
+            if not weights[0].any():
+                seen.append([s[-1, -1] / (0.25 + 1e-6) for s in sums])  # at zero weights each row adds as much
+            return sums
+        return co_train(views, label, rounds, counted)
+
+    monkeypatch.setattr(quality, "co_train", watched)
+    quality.fit_quality(docs, labels)
+    assert np.allclose(seen, 5600)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
