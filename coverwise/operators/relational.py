@@ -14,7 +14,7 @@ from typing import Sequence, Union
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverwise.sources.store import run_folder
+from coverwise.sources.store import run_folder, saved
 
 ColumnOrName = Union[Column, str]
 
@@ -129,6 +129,38 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnOrName], name: str =
     return expanded.withColumn(name, (F.col("_start") + F.col("_k")).cast("bigint")).select(*columns, name)
 
 
+def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position",
+                      total: str | None = None, row: str | None = None) -> DataFrame:
+    """Number each group's rows from 0 in ascending ``order`` (NULLs first), without bringing a group into one task.
+
+    Rows are dealt into sorted ranges over all groups, so a large group spans
+    many ranges.  A row's position is its distance from the first row of its
+    group in that range, plus the group's rows in earlier ranges; the latter
+    take one small row per group and range.  ``row`` names a stored column that tells all rows apart; without one,
+    rows are written once more to number them.  It also spreads rows that tie.  ``total`` names a column for the
+    group's size.  Pass narrow rows and join the rest back.
+    """
+    group = list(group)
+    told_apart = df if row else saved(df.withColumn("_row", F.monotonically_increasing_id()), "unnumbered")
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group, *order, row or "_row"]
+    dealt = saved(told_apart.repartitionByRange(width, *keys).sortWithinPartitions(*keys)
+                  .withColumn("_at", F.monotonically_increasing_id()), "ranges")
+    span = F.shiftright("_at", 33)
+    runs = dealt.groupBy(*[F.col(c).alias(f"_g_{c}") for c in group], span.alias("_span")).agg(
+        F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(*[f"_g_{c}" for c in group])
+    earlier = whole.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    runs = saved(runs.select("*", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                             F.sum("_rows").over(whole).alias("_total")), "runs")
+    same = span == F.col("_span")
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    return dealt.join(runs, same).select(
+        *df.columns, (F.col("_at") - F.col("_first") + F.col("_before")).alias(name),
+        *([F.col("_total").alias(total)] if total else []))
+
+
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], oldest: bool = False) -> DataFrame:
     """One row per key: the row that is greatest in ``order`` (NULLs lowest), or least with ``oldest``.
 

@@ -14,7 +14,7 @@ All steps are lazy DataFrame functions; the report is one Spark plan.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,14 @@ from coverwise.functions.columns import (
     slot_total,
     ts_lit,
 )
-from coverwise.operators.relational import first_slots, global_row_number, newest_per_key, union_snapshot_delta
+from coverwise.operators.relational import (
+    first_slots,
+    newest_per_key,
+    position_in_group,
+    union_snapshot_delta,
+)
 from coverwise.plans.gateway import payments_from_extract
+from coverwise.sources.store import saved
 from coverwise.tables import Tables
 
 DEFAULT_AS_OF = datetime(2025, 12, 31, 12, 0, 0)
@@ -51,13 +57,20 @@ NO_REFERENCE = "No Risk Key"
 
 
 # ---------------------------------------------------------------- inputs
+def _since(column: str, as_of, days: int):
+    """Whether ``column`` lies at most ``days`` before ``as_of``; always, for the whole history (``as_of`` None)."""
+    return F.lit(True) if as_of is None else F.col(column) >= ts_lit(shift_days(as_of, -days))
+
+
 def combined_logs(payment_logs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Payment log: snapshot rows of the last 365 days plus delta rows the snapshot lacks."""
+    """Payment log: snapshot rows of the last 365 days plus delta rows the snapshot lacks.
+
+    Here and below, ``as_of`` None drops all date limits.
+    """
     cols = ["log_id", "transaction_at", "risk_key", "quote_key", "renewal_seq", "amendment_seq"]
     snapshot = payment_logs.where(F.col("feed") == "snapshot").select(*cols)
     delta = payment_logs.where(F.col("feed") == "today").select(*cols)
-    keep = F.col("transaction_at") >= ts_lit(shift_days(as_of, -HISTORY_DAYS))
-    return union_snapshot_delta(snapshot, delta, "log_id", keep)
+    return union_snapshot_delta(snapshot, delta, "log_id", _since("transaction_at", as_of, HISTORY_DAYS))
 
 
 def combined_settlements(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -65,8 +78,7 @@ def combined_settlements(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) ->
     cols = ["settlement_id", "transaction_at", "amount", "refund", "reference"]
     snapshot = settlement_results.where(F.col("feed") == "snapshot").select(*cols)
     delta = settlement_results.where(F.col("feed") == "today").select(*cols)
-    keep = F.col("transaction_at") >= ts_lit(shift_days(as_of, -HISTORY_DAYS))
-    merged = union_snapshot_delta(snapshot, delta, "settlement_id", keep)
+    merged = union_snapshot_delta(snapshot, delta, "settlement_id", _since("transaction_at", as_of, HISTORY_DAYS))
     return merged.withColumn("ref_log_id", integer_text(F.col("reference"))).where(
         F.col("ref_log_id").isNotNull()
     )
@@ -74,9 +86,10 @@ def combined_settlements(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) ->
 
 def settlement_window(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Combined settlement lines dated within the last 35 days (both ends inclusive)."""
-    return combined_settlements(settlement_results, as_of).where(
-        F.col("transaction_at").between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of))
-    )
+    lines = combined_settlements(settlement_results, as_of)
+    if as_of is None:
+        return lines
+    return lines.where(F.col("transaction_at").between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of)))
 
 
 def one_quote_per_key(quote_records: DataFrame) -> DataFrame:
@@ -149,11 +162,13 @@ def ledger(sales_ledger: DataFrame, ledger_codes: DataFrame, policyholders: Data
     day in ``as_of`` the earliest day drops out.  Refund and contra codes are
     negated; a client unknown to the client table gets a NULL key.
     """
-    history = sales_ledger.where(F.col("entry_at") >= ts_lit(shift_months(as_of, -LEDGER_HISTORY_MONTHS)))
+    history = sales_ledger
+    if as_of is not None:
+        day_start = F.to_date("entry_at").cast("timestamp_ntz")
+        history = sales_ledger.where(F.col("entry_at") >= ts_lit(shift_months(as_of, -LEDGER_HISTORY_MONTHS))).where(
+            day_start.between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of)))
     codes = ledger_codes.where(F.col("reconcilable") == 1).select("ledger_code", "is_refund", "is_contra")
-    day_start = F.to_date("entry_at").cast("timestamp_ntz")
-    window = day_start.between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of))
-    entries = history.where(window).join(codes, "ledger_code", "inner")
+    entries = history.join(codes, "ledger_code", "inner")
     clients = policyholders.select(F.col("client_key").alias("known_client_key"))
     joined = entries.join(clients, entries["client_key"] == clients["known_client_key"], "left")
     negate = (F.col("is_refund") == 1) | (F.col("is_contra") == 1)
@@ -206,9 +221,17 @@ def settled_gateway_rows(payments: DataFrame, web_transactions: DataFrame, polic
 
 
 def gateway_payments(payments: DataFrame, web_transactions: DataFrame, policyholders: DataFrame) -> DataFrame:
-    """Settled gateway payments numbered 1..N by creation time, ties by gateway id."""
-    numbered = global_row_number(settled_gateway_rows(payments, web_transactions, policyholders),
-                                 ["created_at", "gateway_id"], "row_id")
+    """Settled gateway payments numbered 1..N by creation time, ties by gateway id.
+
+    Only ids, times and a hash of each row are sorted; the rows themselves, with
+    their metadata, are written once and take their number by a join.
+    """
+    rows = settled_gateway_rows(payments, web_transactions, policyholders)
+    content = F.xxhash64(*rows.columns)
+    rows = saved(rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("_content", content), "gateway-payments")
+    numbers = position_in_group(rows.select("_row", "created_at", "gateway_id", "_content"), [],
+                                ["created_at", "gateway_id", "_content"], "position", row="_row")
+    numbered = rows.join(numbers.select("_row", (F.col("position") + 1).alias("row_id")), "_row")
     return numbered.select(
         "gateway_id", "client_key", "amount", "created_at", "risk_id", "renewal_sequence", "quote_id",
         "metadata", "transaction_ref", "row_id", "policy_quote",
@@ -379,7 +402,36 @@ def unassigned_cases(audit: DataFrame, web_transactions: DataFrame, policyholder
     )
 
 
+# ---------------------------------------------------------------- line by line
+def line_matches(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair settlement lines with ledger entries of the same client, signed amount and day; one row per pair or single.
+
+    Among those that agree, the lowest settlement id pairs with the lowest
+    entry id, the next with the next, and the surplus stays single.  Both sides are ranked
+    together over sorted ranges, so a client with any number of equal payments is spread over
+    tasks, and a pair meets by its rank.  Rows without a client agree with nothing.
+    """
+    both = lines.select("client_key", F.col("amount_signed").alias("amount"), F.col("transaction_date").alias("day"),
+                        F.lit(True).alias("settled"), F.col("settlement_id").alias("id")).unionByName(
+        entries.select("client_key", F.col("amount_signed").alias("amount"), F.col("entry_date").alias("day"),
+                       F.lit(False).alias("settled"), F.col("entry_id").alias("id")))
+    key = ["client_key", "amount", "day"]
+    ranked = position_in_group(both, [*key, "settled"], ["id"], "rank")
+    # Ranks of rows without a client are replaced by the row itself, which nothing else shares.
+    alone = F.when(F.col("client_key").isNull(), F.struct("settled", "id"))
+    sides = [F.max(F.when(side, F.col("id"))).alias(name) for side, name in
+             ((F.col("settled"), "settlement_id"), (~F.col("settled"), "entry_id"))]
+    paired = ranked.groupBy(*key, "rank", alone.alias("alone")).agg(*sides)
+    status = F.when(F.col("entry_id").isNull(), "settlement_only").when(F.col("settlement_id").isNull(), "ledger_only")
+    return paired.select(status.otherwise("matched").alias("status"), "settlement_id", "entry_id", "client_key", "day", "amount")
+
+
 # ---------------------------------------------------------------- queries over a folder of tables
+def recon_line_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Every settlement line and ledger entry of the whole history, paired where they agree."""
+    return line_matches(recon_settlements(spark, base, None), recon_ledger(spark, base, None))
+
+
 def recon_unassigned_cases(spark: SparkSession, base: str, application: str = "WebAccount", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Web payments, by their audit rows, whose settlement names no risk."""
     t = Tables(spark, base)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ SIMPLE = [
     "recon_gateway_only_clients",
     "recon_repair_keys",
     "recon_gateway_payments",
+    "recon_line_matches",
 ]
 
 
@@ -66,6 +69,33 @@ def test_row_numbers_do_not_depend_on_exchange_reuse(spark, tables, reuse):
     assert numbers == list(range(1, len(numbers) + 1))
 
 
+def test_positions_do_not_depend_on_ranges(spark):
+    from coverwise.operators.relational import position_in_group
+
+    # One group holds most rows, many of them alike, and there is a group without a key.
+    rows = [("hot", i // 40) for i in range(2000)] + [("a", 3), ("a", None), (None, 1), (None, 0)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = position_in_group(df, ["k"], ["v"], "n", total="size").collect()
+    for key in ("hot", "a", None):
+        own = sorted((r.n, -1 if r.v is None else r.v, r.size) for r in got if r.k == key)
+        values = sorted(-1 if v is None else v for k, v in rows if k == key)
+        assert own == [(i, v, len(values)) for i, v in enumerate(values)]
+
+
+def test_each_line_and_entry_is_matched_at_most_once(spark):
+    day = date(2025, 3, 1)
+    lines = [(i, 7, 5, day) for i in range(500)] + [(900, None, 5, day), (901, 8, 5, day), (902, 9, -5, day)]
+    entries = [(i, 7, 5, day) for i in range(300, 1100)] + [(2000, None, 5, day), (2001, 8, 5, date(2025, 3, 2)), (2002, 9, -5, day)]
+    made = recon.line_matches(
+        spark.createDataFrame(lines, "settlement_id long, client_key long, amount_signed int, transaction_date date"),
+        spark.createDataFrame(entries, "entry_id long, client_key long, amount_signed int, entry_date date")).collect()
+    pairs = {(r.settlement_id, r.entry_id): r.status for r in made}
+    assert len(made) == len(pairs) == 805
+    assert all(pairs[(i, i + 300)] == "matched" for i in range(500)) and pairs[(902, 2002)] == "matched"
+    assert pairs[(900, None)] == pairs[(901, None)] == "settlement_only"
+    assert pairs[(None, 2000)] == pairs[(None, 2001)] == pairs[(None, 1099)] == "ledger_only"
+
+
 def test_unassigned_cases_keep_each_audit_row_of_the_application_once(spark):
     # Made-up audit rows: only the first has both the application and a settlement without a risk.
     audit = spark.createDataFrame([("7", 1, "Web"), ("7", 1, "Phone"), ("8", 1, "Web"), (None, None, "Web")],
