@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverwise.sources.store import run_folder
+from coverwise.sources.store import saved
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the session's shared checkpoint folder and read back.
-
-    What follows then restarts from files that outlive any executor, and a
-    costly step runs once however often its result is used.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["components", "saved"]
 
 
 def components(links: DataFrame) -> DataFrame:
