@@ -39,7 +39,7 @@ from coverwise.operators.relational import (
 )
 from coverwise.plans.gateway import payments_from_extract
 from coverwise.sources.store import saved
-from coverwise.tables import Tables
+from coverwise.tables import Tables, day_column, not_before
 
 DEFAULT_AS_OF = datetime(2025, 12, 31, 12, 0, 0)
 HISTORY_DAYS = 365
@@ -57,9 +57,12 @@ NO_REFERENCE = "No Risk Key"
 
 
 # ---------------------------------------------------------------- inputs
-def _since(column: str, as_of, days: int):
-    """Whether ``column`` lies at most ``days`` before ``as_of``; always, for the whole history (``as_of`` None)."""
-    return F.lit(True) if as_of is None else F.col(column) >= ts_lit(shift_days(as_of, -days))
+def _with_fresh_delta(rows: DataFrame, key: str, columns: list[str], as_of, days: int) -> DataFrame:
+    """Snapshot rows of the last ``days`` (all, if ``as_of`` is None) plus delta rows that the snapshot lacks."""
+    keep = F.lit(True) if as_of is None else not_before(rows, "transaction_at", shift_days(as_of, -days))
+    read = [*columns, *[c for c in rows.columns if c == day_column("transaction_at")]]
+    snapshot, delta = (rows.where(F.col("feed") == feed).select(*read) for feed in ("snapshot", "today"))
+    return union_snapshot_delta(snapshot, delta, key, keep).select(*columns)
 
 
 def combined_logs(payment_logs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -67,18 +70,14 @@ def combined_logs(payment_logs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
     Here and below, ``as_of`` None drops all date limits.
     """
-    cols = ["log_id", "transaction_at", "risk_key", "quote_key", "renewal_seq", "amendment_seq"]
-    snapshot = payment_logs.where(F.col("feed") == "snapshot").select(*cols)
-    delta = payment_logs.where(F.col("feed") == "today").select(*cols)
-    return union_snapshot_delta(snapshot, delta, "log_id", _since("transaction_at", as_of, HISTORY_DAYS))
+    columns = ["log_id", "transaction_at", "risk_key", "quote_key", "renewal_seq", "amendment_seq"]
+    return _with_fresh_delta(payment_logs, "log_id", columns, as_of, HISTORY_DAYS)
 
 
-def combined_settlements(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def combined_settlements(settlement_results: DataFrame, as_of=DEFAULT_AS_OF, days: int = HISTORY_DAYS) -> DataFrame:
     """Settlement lines: as the log, then only lines whose reference is an integer."""
-    cols = ["settlement_id", "transaction_at", "amount", "refund", "reference"]
-    snapshot = settlement_results.where(F.col("feed") == "snapshot").select(*cols)
-    delta = settlement_results.where(F.col("feed") == "today").select(*cols)
-    merged = union_snapshot_delta(snapshot, delta, "settlement_id", _since("transaction_at", as_of, HISTORY_DAYS))
+    columns = ["settlement_id", "transaction_at", "amount", "refund", "reference"]
+    merged = _with_fresh_delta(settlement_results, "settlement_id", columns, as_of, days)
     return merged.withColumn("ref_log_id", integer_text(F.col("reference"))).where(
         F.col("ref_log_id").isNotNull()
     )
@@ -86,7 +85,7 @@ def combined_settlements(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) ->
 
 def settlement_window(settlement_results: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Combined settlement lines dated within the last 35 days (both ends inclusive)."""
-    lines = combined_settlements(settlement_results, as_of)
+    lines = combined_settlements(settlement_results, as_of, WINDOW_DAYS)
     if as_of is None:
         return lines
     return lines.where(F.col("transaction_at").between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of)))
@@ -101,17 +100,11 @@ def one_quote_per_key(quote_records: DataFrame) -> DataFrame:
     ).select("quote_key", "risk_key", "client_key")
 
 
-def settlements(settlement_results: DataFrame, payment_logs: DataFrame, risks: DataFrame,
-                quote_records: DataFrame, policy_transactions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Signed settlement lines of the last 35 days with risk, client, sequences and policy.
-
-    The reference names a payment log row; the log gives the risk (else the
-    quote's risk) and the sequences (else 0); the policy number is the
-    smallest one on that risk and sequence, else the quote key as text.
-    """
-    lines = settlement_window(settlement_results, as_of)
-    logs = combined_logs(payment_logs, as_of).select(
-        F.col("log_id"), F.col("risk_key").alias("log_risk_key"), F.col("quote_key").alias("log_quote_key"),
+def lines_with_client(lines: DataFrame, logs: DataFrame, risks: DataFrame, quote_records: DataFrame) -> DataFrame:
+    """Settlement lines with the log row they refer to, its risk (else its quote's) and that one's client."""
+    logs = logs.select(
+        *[c for c in logs.columns if c not in ("transaction_at", "risk_key", "quote_key", "renewal_seq", "amendment_seq")],
+        F.col("risk_key").alias("log_risk_key"), F.col("quote_key").alias("log_quote_key"),
         F.col("renewal_seq").alias("log_renewal_seq"), F.col("amendment_seq").alias("log_amendment_seq"),
     )
     risk = risks.select(F.col("risk_key").alias("r_risk_key"), F.col("client_key").alias("r_client_key"))
@@ -119,19 +112,31 @@ def settlements(settlement_results: DataFrame, payment_logs: DataFrame, risks: D
         F.col("quote_key").alias("q_quote_key"), F.col("risk_key").alias("q_risk_key"),
         F.col("client_key").alias("q_client_key"),
     )
-    policy = policy_transactions.groupBy("risk_key", "renewal_seq", "amendment_seq").agg(
-        F.min("policy_number").alias("p_policy_number")
-    ).select(
-        F.col("risk_key").alias("p_risk_key"), F.col("renewal_seq").alias("p_renewal_seq"),
-        F.col("amendment_seq").alias("p_amendment_seq"), "p_policy_number",
-    )
-    keyed = (
+    return (
         lines.join(logs, lines["ref_log_id"] == logs["log_id"], "left")
         .join(risk, F.col("log_risk_key") == F.col("r_risk_key"), "left")
         .join(quote, F.col("log_quote_key") == F.col("q_quote_key"), "left")
         .withColumn("risk_key_", F.coalesce("r_risk_key", "q_risk_key"))
         .withColumn("renewal_seq_", F.coalesce("log_renewal_seq", F.lit(0)))
         .withColumn("amendment_seq_", F.coalesce("log_amendment_seq", F.lit(0)))
+        .withColumn("client_key", F.coalesce("r_client_key", "q_client_key"))
+    )
+
+
+def settlements(settlement_results: DataFrame, payment_logs: DataFrame, risks: DataFrame,
+                quote_records: DataFrame, policy_transactions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Signed settlement lines of the last 35 days with risk, client, sequences and policy.
+
+    The reference names a payment log row; the log gives the risk (else the
+    quote's risk) and the sequences (else 0); the policy number is the
+    smallest one on that risk and sequence, else the quote key as text.
+    """
+    keyed = lines_with_client(settlement_window(settlement_results, as_of), combined_logs(payment_logs, as_of), risks, quote_records)
+    policy = policy_transactions.groupBy("risk_key", "renewal_seq", "amendment_seq").agg(
+        F.min("policy_number").alias("p_policy_number")
+    ).select(
+        F.col("risk_key").alias("p_risk_key"), F.col("renewal_seq").alias("p_renewal_seq"),
+        F.col("amendment_seq").alias("p_amendment_seq"), "p_policy_number",
     )
     with_policy = keyed.join(
         policy,
@@ -147,7 +152,7 @@ def settlements(settlement_results: DataFrame, payment_logs: DataFrame, risks: D
         F.col("risk_key_").alias("risk_key"),
         F.col("renewal_seq_").cast("int").alias("renewal_seq"),
         F.col("amendment_seq_").cast("int").alias("amendment_seq"),
-        F.coalesce("r_client_key", "q_client_key").alias("client_key"),
+        "client_key",
         signed_amount(F.col("amount"), F.col("refund") == 1).alias("amount_signed"),
         F.coalesce("p_policy_number", F.col("q_quote_key").cast("string")).alias("policy_number"),
         "log_id",
@@ -166,7 +171,8 @@ def ledger(sales_ledger: DataFrame, ledger_codes: DataFrame, policyholders: Data
     if as_of is not None:
         day_start = F.to_date("entry_at").cast("timestamp_ntz")
         history = sales_ledger.where(F.col("entry_at") >= ts_lit(shift_months(as_of, -LEDGER_HISTORY_MONTHS))).where(
-            day_start.between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of)))
+            not_before(sales_ledger, "entry_at", shift_days(as_of, -WINDOW_DAYS))
+            & day_start.between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of)))
     codes = ledger_codes.where(F.col("reconcilable") == 1).select("ledger_code", "is_refund", "is_contra")
     entries = history.join(codes, "ledger_code", "inner")
     clients = policyholders.select(F.col("client_key").alias("known_client_key"))
@@ -189,6 +195,11 @@ def web_reference_fields(metadata):
     return F.from_json(metadata, schema)
 
 
+def settled_payments(extract: DataFrame) -> DataFrame:
+    """The settled part of the payments table that loading ``extract`` builds; its keys hold the status, so the rest can go first."""
+    return payments_from_extract(extract.where(F.col("status") == SETTLED_STATUS))
+
+
 def settled_gateway_rows(payments: DataFrame, web_transactions: DataFrame, policyholders: DataFrame) -> DataFrame:
     """Settled web card payments with client and metadata fields (no row number).
 
@@ -459,7 +470,7 @@ def recon_ledger(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 def recon_gateway_payments(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return gateway_payments(payments_from_extract(t.gateway_transactions), t.web_transactions, t.policyholders)
+    return gateway_payments(settled_payments(t.gateway_transactions), t.web_transactions, t.policyholders)
 
 
 def recon_repair_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -477,7 +488,7 @@ def recon_ledger_slots(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> D
 
 def recon_gateway_slots(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return gateway_slots(settled_gateway_rows(payments_from_extract(t.gateway_transactions), t.web_transactions,
+    return gateway_slots(settled_gateway_rows(settled_payments(t.gateway_transactions), t.web_transactions,
                                               t.policyholders))
 
 
@@ -497,7 +508,7 @@ def report_from_tables(t: Tables, payments: DataFrame, as_of=DEFAULT_AS_OF) -> D
 def recon_report(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Flagship reconciliation report for ``as_of`` over the tables in ``base``."""
     t = Tables(spark, base)
-    return report_from_tables(t, payments_from_extract(t.gateway_transactions), as_of)
+    return report_from_tables(t, settled_payments(t.gateway_transactions), as_of)
 
 
 def recon_gateway_only_clients(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -507,7 +518,7 @@ def recon_gateway_only_clients(spark: SparkSession, base: str, as_of=DEFAULT_AS_
     these clients can never appear there; this lists them for follow-up.
     """
     t = Tables(spark, base)
-    gateway = settled_gateway_rows(payments_from_extract(t.gateway_transactions), t.web_transactions,
+    gateway = settled_gateway_rows(settled_payments(t.gateway_transactions), t.web_transactions,
                                    t.policyholders).where(
         F.col("client_key").isNotNull()
         & F.col("created_at").between(ts_lit(shift_days(as_of, -WINDOW_DAYS)), ts_lit(as_of))

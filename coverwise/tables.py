@@ -8,7 +8,10 @@ Money is ``decimal(18,2)`` and times are ``timestamp_ntz`` throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
     "ledger_codes": (
@@ -86,6 +89,50 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+# ---------------------------------------------------------------- tables kept in a folder for each day
+# The time by which jobs read a growing table.
+READ_BY = {"settlement_results": "transaction_at", "payment_logs": "transaction_at", "sales_ledger": "entry_at",
+           "quote_records": "loaded_at", "policy_transactions": "loaded_at", "gateway_transactions": "created_at"}
+
+
+def day_column(column: str) -> str:
+    return f"{column}_day"
+
+
+def write_by_day(df: DataFrame, column: str, path: str) -> None:
+    """Add ``df`` to the table at ``path``, which has a folder for each day of ``column`` (and one for NULL).
+
+    Rebalancing gives a small day one file and splits a large one.
+    """
+    day = day_column(column)
+    df.withColumn(day, F.to_date(column)).hint("rebalance", day).write.mode("append").partitionBy(day).parquet(path)
+
+
+def not_before(df: DataFrame, column: str, at: datetime) -> Column:
+    """Whether ``column`` is at ``at`` or later; on a table kept by day, Spark then opens no folder of an earlier day."""
+    recent = F.col(column) >= F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+    return recent & (F.col(day_column(column)) >= F.lit(at.date())) if day_column(column) in df.columns else recent
+
+
+def undated(df: DataFrame, column: str) -> Column:
+    """Whether ``column`` is NULL; a table kept by day has one folder for such rows."""
+    missing = F.col(column).isNull()
+    return missing & F.col(day_column(column)).isNull() if day_column(column) in df.columns else missing
+
+
+def tables_by_day(spark: SparkSession, base: str, target: str) -> None:
+    """Copy all tables under ``base`` to ``target``, the growing ones with a folder for each day.
+
+    The jobs take either form; from this one they read only the days that they need.
+    """
+    for name in TABLE_NAMES:
+        rows = read_table(spark, base, name)
+        if name in READ_BY:
+            write_by_day(rows, READ_BY[name], table_path(target, name))
+        else:
+            rows.write.parquet(table_path(target, name))
+
+
 class Tables:
     """Lazy accessor for the input tables under one folder: ``Tables(spark, base).risks``."""
 

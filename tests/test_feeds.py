@@ -59,6 +59,17 @@ def test_evaluation_id_is_null_when_a_part_is_null_and_refresh_keeps_old_rows(sp
     assert sorted(map(str, again.collect())) == sorted(map(str, refreshed.collect()))
 
 
+def test_daily_refreshes_keep_undated_evaluations_once(spark):
+    report = spark.createDataFrame([("soon", "ann", "eve"), ("soon", "ann", "eve"), ("never", "bob", "eve"), ("28/12/2025 10:00", "cat", "eve")],
+                                   "evaluated_on string, agent string, evaluator string")
+    days = [datetime(2025, 12, d, 6) for d in (29, 30, 31)]
+    batches = [feeds.evaluation_rows(report, "evaluated_on", ["agent", "evaluator"], "dd/MM/yyyy HH:mm", day) for day in days]
+    table = batches[0].limit(0)
+    for day, batch in zip(days, batches, strict=True):
+        table = feeds.refresh_evaluations(table, batch, 10, day)
+    assert sorted((r.agent, r.loaded_at.day) for r in table.collect()) == [("ann", 29), ("ann", 29), ("bob", 29), ("cat", 31)]
+
+
 def test_latest_tickets_filter_types_and_limit(spark):
     issues = spark.createDataFrame(
         [(f"T-{i}", ("Payment query" if i % 2 else "General", f"2025-01-{i:02d}")) for i in range(1, 21)],
