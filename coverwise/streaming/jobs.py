@@ -14,20 +14,26 @@ restarts and each input row is processed once.
   and keeps per-day counts per label and event type, with exact distinct
   clients.
 * :func:`run_gateway_load` appends each gateway row key once, keeping the
-  earliest-extracted row.
+  earliest-extracted row; seen keys live in the state store too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from coverwise.operators.relational import newest_per_key, rows_with_unseen_keys
+from coverwise.operators.relational import newest_per_key
 from coverwise.plans.funnel import EVENT_COLUMNS, TEST_ACCOUNT_MARK, clean_events
 from coverwise.plans.gateway import PAYMENT_COLUMNS, PAYMENTS_SCHEMA, flatten_gateway, key_and_sign
 from coverwise.streaming.batches import read_batches, write_batch
 from coverwise.tables import SCHEMAS
 
+# Most files that one micro-batch takes.
+FILES_PER_BATCH = 1000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CLEAN_SCHEMA = (
     "event_id string, client_key string, campaign_id string, campaign_label string, message_id string, "
@@ -50,7 +56,7 @@ def _run(writer) -> None:
 
 
 def run_clean_events(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                     exclude: str = TEST_ACCOUNT_MARK, files_per_batch: int = 1) -> None:
+                     exclude: str = TEST_ACCOUNT_MARK, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Clean newly landed tracking events and append each distinct cleaned event once."""
     _use_rocksdb(spark)
     raw = spark.readStream.schema(SCHEMAS["email_events"]).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
@@ -64,7 +70,7 @@ def read_clean_events(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def run_label_daily_counts(spark: SparkSession, clean_sink: str, counts_sink: str, checkpoint: str,
-                           files_per_batch: int = 1) -> None:
+                           files_per_batch: int = FILES_PER_BATCH) -> None:
     """Maintain event counts per day, label, type and client from the cleaned-event stream.
 
     The streaming aggregation keeps one running count per (day, label, type,
@@ -95,26 +101,31 @@ def label_daily_counts(spark: SparkSession, counts_sink: str) -> DataFrame:
     )
 
 
-def run_gateway_load(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Append each newly landed gateway row whose key the payments sink lacks.
+def first_of_key(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest-extracted row of a payment key, the first time that the key comes."""
+    first = pd.concat([part.nsmallest(1, "extracted_at") for part in parts]).nsmallest(1, "extracted_at")
+    if not state.exists:
+        state.update((True,))
+        yield first[PAYMENT_COLUMNS]
+
 
-    Inside a micro-batch the earliest-extracted row of each key is kept; the
-    key test reads only earlier batches' folders, so a replayed batch gives
-    the same rows.
+def run_gateway_load(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Append each newly landed gateway row whose key was never seen before.
+
+    The state store remembers the keys, so a batch reads its own rows and never the
+    sink, however large that has grown.  State, progress and sink files are committed
+    together, so a restart neither loses nor repeats a row.
     """
+    _use_rocksdb(spark)
     raw = spark.readStream.schema(SCHEMAS["gateway_transactions"]).option(
         "maxFilesPerTrigger", files_per_batch
     ).parquet(landing)
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        keyed = key_and_sign(flatten_gateway(batch, ("extracted_at",)), ("extracted_at",))
-        earliest = newest_per_key(keyed, ["row_id"], [F.col("extracted_at")], oldest=True)
-        stored = read_batches(spark, sink, PAYMENTS_SCHEMA, before=batch_id)
-        fresh = rows_with_unseen_keys(earliest.select(*PAYMENT_COLUMNS), stored, ["row_id"])
-        write_batch(fresh, sink, batch_id)
-
-    _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new))
+    keyed = key_and_sign(flatten_gateway(raw, ("extracted_at",)), ("extracted_at",))
+    fresh = keyed.groupBy("row_id").applyInPandasWithState(
+        first_of_key, PAYMENTS_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    writer = fresh.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    _run(writer.outputMode("append"))
 
 
 def read_payments(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, PAYMENTS_SCHEMA)
+    return spark.read.schema(PAYMENTS_SCHEMA).parquet(sink)
