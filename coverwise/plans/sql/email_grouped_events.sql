@@ -1,7 +1,7 @@
 WITH latest AS (
-  SELECT event_id, message_id, client_key, campaign_label, max(event_at) AS latest_at
+  SELECT event_id, message_id, client_key, campaign_label, event_at,
+         max(event_at) OVER (PARTITION BY event_id, message_id, client_key, campaign_label) AS latest_at
   FROM {{email_sends}}
-  GROUP BY event_id, message_id, client_key, campaign_label
 )
 SELECT event_id, client_key, campaign_id, campaign_label, message_id, event_type, event_at,
        CAST(NULL AS BIGINT) AS sends_on_day
@@ -12,5 +12,5 @@ SELECT l.event_id, d.client_key, d.campaign_id, d.campaign_label, d.message_id,
        l.latest_at AS event_at, d.sends_on_day
 FROM {{email_daily_sends}} d
 LEFT JOIN latest l ON l.client_key = d.client_key AND l.message_id = d.message_id
-                  AND l.campaign_label = d.campaign_label AND CAST(l.latest_at AS DATE) = d.send_date
+                  AND l.campaign_label = d.campaign_label AND CAST(l.event_at AS DATE) = d.send_date
 WHERE d.campaign_label IN ('R-40 Email', 'R-14 Email', 'R-5 Email', 'RP-5 Email')

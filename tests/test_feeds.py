@@ -104,6 +104,13 @@ def test_preamble_csv_drops_banner_and_header_only(spark, tmp_path):
         (None, "Mr", "Leeds", None), ("Smith; Jr", "Dr", "York", None), ("Name", None, None, None), (None, None, "Hull", None)]
 
 
+def test_json_records_give_a_row_for_each_object(spark, tmp_path):
+    (tmp_path / "may").mkdir()
+    (tmp_path / "may" / "a.json").write_text('[{"id": 1, "note": "x\\ny"},\n {"id": 2, "other": true}]', encoding="utf-8")
+    (tmp_path / "b.json").write_text("[]", encoding="utf-8")
+    assert sorted(tuple(r) for r in files.scan_json_records(spark, str(tmp_path), "id int, note string").collect()) == [(1, "x\ny"), (2, None)]
+
+
 def test_any_encoding_reads_legacy_and_utf16_files(spark, tmp_path):
     text = "id,name,name\n1,Zoë,Renée\n"
     (tmp_path / "a.csv").write_bytes(text.encode("cp1252"))

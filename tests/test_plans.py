@@ -22,7 +22,7 @@ QUERIES = {
     "gateway_status_changes": gateway.gateway_status_changes,
     "lapsed_payments": lapsed.lapsed_payments,
     "lapsed_summary_by_insurer": lapsed.lapsed_summary_by_insurer,
-    "quote_master": quotes.quote_master,
+    "quote_lifecycle": quotes.quote_lifecycle,
     "quote_channel_daily_mix": quotes.quote_channel_daily_mix,
     "quote_conversion_by_channel": quotes.quote_conversion_by_channel,
     "email_attribution": funnel.email_attribution,
