@@ -3,7 +3,7 @@
 ``STAGES`` lists the stages in order.  Each takes the session, the documents that
 the stage before it left, and the folder of tables; all but the last
 return documents with the columns they came with.  Each result is written and read back,
-so a lost executor costs part of one stage.  Rows without a doc_id leave at the first deduplication.
+so a lost executor costs part of one stage.  Rows without a doc_id leave at the first deduplication, which needs ids to tell documents apart.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from coverwise.llm.bpe import encoded
 from coverwise.llm.chunks import exact_duplicates
 from coverwise.llm.jaccard_join import near_duplicates
 from coverwise.llm.mixing import mixed
-from coverwise.llm.quality import fit_quality, scored
+from coverwise.llm.quality import accepted, fit_quality
 from coverwise.llm.steps import saved
 
 
@@ -29,7 +29,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return _only(docs, scored(docs, model).where("kept").select("doc_id"))
+    return accepted(docs, model)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -44,8 +44,9 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixed(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = mixed(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(copies, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

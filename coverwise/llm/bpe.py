@@ -23,9 +23,11 @@ import regex
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.normalizers import NFC
 
 from coverwise.llm.repeats import batches_of, in_turn
 
+MARKS = regex.compile(r"\p{M}\p{M}").search
 WORD_END = "</w>"
 _END = "\n"  # stands for the end of a word inside symbol strings; no byte is written so
 CACHED_WORDS = 250_000
@@ -152,7 +154,8 @@ class TextCoder:
 
     def _plain(self, text: str) -> bytes:
         # Lower case is taken letter by letter, so a capital sigma never becomes a final one.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        # Python may know more marks than the tokenizer, which decides on their order, so marks in a row are left to the tokenizer's own form.
+        text = (NFC().normalize_str(text) if not text.isascii() and MARKS(text) else unicodedata.normalize("NFC", text)).replace("Σ", "σ").lower()
         return b"".join(map(self.words.__getitem__, self.split(text)))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:

@@ -180,7 +180,7 @@ def _without_distant(pairs: DataFrame, described: DataFrame, percent: int) -> Da
                 f"(p, q) -> p ^ q), {one})")
 
     differing = f"aggregate(zip_with({folded('x', 'y')}, {folded('y', 'x')}, (p, q) -> bit_count(p ^ q)), 0, (s, v) -> s + v)"
-    distant = F.expr(f"{differing} * {100 + percent} > {100 - percent} * (n + m)")
+    distant = F.expr(f"CAST({differing} AS long) * {100 + percent} > {100 - percent} * (n + m)")
     return both.where(~F.coalesce(distant, F.lit(False))).select("a", "b")
 
 

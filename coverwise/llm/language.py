@@ -17,7 +17,7 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverwise.llm.arrays import mix
@@ -31,11 +31,13 @@ _SLOT_BITS = 18
 
 @cache
 def letters() -> np.ndarray:
-    """The 16-bit symbol of each code point: lower-case letters as such, everything else a blank."""
+    """The 16-bit symbol of each code point: lower-case letters by their last 16 bits, everything else a blank."""
     table = np.full(0x110000, _SPACE, np.uint16)
     for i in range(0x110000):
         if (c := chr(i)).isalpha():
             table[i] = ord(c.lower()[0]) & 0xFFFF
+            if table[i] == _SPACE:  # no letter may pass for a blank
+                table[i] = 0xFFFF
     return table
 
 
@@ -168,16 +170,17 @@ class LanguageModel:
         return weights / weights.sum(axis=1, keepdims=True)
 
 
-def fit_languages(known: DataFrame, calibrated_on: int = 1_000) -> LanguageModel:
+def fit_languages(known: DataFrame, calibrated_on: int = 250) -> LanguageModel:
     """Learn from all rows of ``known`` (columns ``lang, text``; rows with a null in either are skipped).
 
-    Models keep every sequence, so they grow with the variety of the texts.  Rejection and scores are calibrated on ``calibrated_on`` different texts.
+    Models keep every sequence, so they grow with the variety of the texts.  Rejection and scores are calibrated on ``calibrated_on`` different texts of each language.
     """
     known = known.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     models = character_models(gram_counts(known))
     model = LanguageModel(models, np.full(len(models), np.inf))
     keyed = known.withColumn("key", F.xxhash64("text"))
-    picked = keyed.select("lang", "key").distinct().orderBy("key", "lang").limit(calibrated_on)  # keys first: no task sends texts that are not used
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    picked = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= calibrated_on)  # keys first: no task sends texts that are not used
     sample = keyed.join(F.broadcast(picked), ["lang", "key"]).dropDuplicates(["lang", "key"]).toPandas()
     sample = sample[sample["lang"].isin(list(models))]
     if len(sample):

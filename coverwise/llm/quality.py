@@ -9,6 +9,7 @@ tells nothing has no say, and every document gets the combined score.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +17,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from coverwise.llm.arrays import mix, owners, text_slices, words_of
 from coverwise.llm.repeats import batches_of, in_rows
 from coverwise.llm.steps import saved
 
+LOG = logging.getLogger(__name__)
 META_BUCKETS = 64
 
 
@@ -56,9 +59,9 @@ def metadata_features(batch: pa.RecordBatch) -> np.ndarray:
     return found
 
 
-def _with_buckets(docs: DataFrame) -> DataFrame:
+def _with_buckets(docs: DataFrame, *carry: Column) -> DataFrame:
     bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(META_BUCKETS)).alias(f"{c}_bucket")
-    return docs.select(F.col("doc_id").cast("long"), "text", bucket("source"), bucket("lang"), F.col("n_chars").cast("double"))
+    return docs.select(F.col("doc_id").cast("long"), "text", bucket("source"), bucket("lang"), F.col("n_chars").cast("double"), *carry)
 
 
 @dataclass
@@ -129,9 +132,13 @@ def taught(views: tuple[np.ndarray, np.ndarray], history: list[tuple[Logistic, .
 def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, rounds: int,
              others: Callable[[list[tuple[Logistic, ...]], list[np.ndarray]], list[np.ndarray]]) -> QualityModel:
     """Fit both views to labelled rows and, by the sums that ``others`` gives, to what they teach each other about unlabelled ones."""
-    aside = np.arange(len(label)) % 4 == 0
-    learned_on = [view[~aside] for view in views]
-    own = lambda weights: [slope_and_curve(x, label[~aside], w) for x, w in zip(learned_on, weights, strict=True)]
+    aside, learned = np.zeros(len(label), bool), np.ones(len(label), bool)
+    for kind in (0, 1):  # a fourth of each; a single one serves for both purposes
+        mine = np.flatnonzero(label == kind)
+        aside[mine[::4]] = True
+        learned[mine[::4]] = len(mine) == 1
+    learned_on = [view[learned] for view in views]
+    own = lambda weights: [slope_and_curve(x, label[learned], w) for x, w in zip(learned_on, weights, strict=True)]
     sizes = [view.shape[1] for view in views]
     history = [fitted(own, sizes)]
     for _ in range(rounds):
@@ -168,7 +175,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000, rounds: int = 3, sure: float = 0.99) -> QualityModel | None:
     """Co-train on at most ``labelled`` rows of ``labels`` (``doc_id, quality``) and all documents without a label.
 
-    A document labelled both ways counts as bad.  Without labels of both kinds there is no model (None).
+    A document labelled both ways counts as bad.  Without labels of both kinds there is no model (None), which is logged as a warning.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long")).agg(
         F.min("quality").cast("int").alias("quality"))
@@ -177,7 +184,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000, roun
     rows = features(_with_buckets(docs).join(F.broadcast(picked), "doc_id")).toArrow()
     order = np.argsort(mix(rows.column("doc_id").to_numpy().view(np.uint64)), kind="stable")
     label = rows.column("quality").to_numpy()[order]
-    if min((label[::4] == k).sum() for k in (0, 1)) == 0 or len({*label}) < 2:
+    if not {0, 1} <= {*label.tolist()}:
+        LOG.warning("no quality model: the labelled documents are not of both kinds, so every document will be kept")
         return None
     unlabelled = features(_with_buckets(docs).withColumn("quality", F.lit(-1))).join(known, "doc_id", "left_anti")  # features are shorter than texts
     unlabelled = saved(unlabelled.select("features"), "unlabelled").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
@@ -191,12 +199,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000, roun
     return co_train(_views(rows.column("features").combine_chunks().take(pa.array(order))), label, rounds=rounds, others=others)
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], model: Broadcast, told: str = "doc_id") -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for first in range(0, whole.num_rows, 512):
             batch = whole.slice(first, 512)
             found = model.value.score(text_features(batch.column("text")), metadata_features(batch)) if model.value else np.ones(batch.num_rows)
-            yield from batches_of({"doc_id": batch.column("doc_id"), "score": found})
+            yield from batches_of({told: batch.column(told), "score": found})
 
 
 def scored(docs: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:
@@ -209,6 +217,14 @@ def scored(docs: DataFrame, model: QualityModel | None, least: float = 0.5) -> D
     return _with_buckets(docs).mapInArrow(partial(_score, model=shared), "doc_id long, score double").withColumn("kept", F.col("score") >= least)
 
 
+def accepted(docs: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``scored`` keeps.  Each is judged by itself, whatever its doc_id."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    result = StructType().add("row", docs.schema, False).add("score", DoubleType())
+    return _with_buckets(docs, row).mapInArrow(partial(_score, model=shared, told="row"), result).where(F.col("score") >= least).select("row.*")
+
+
 def documents_quality(spark: SparkSession, tables: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

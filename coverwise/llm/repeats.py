@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from coverwise.llm.arrays import SpanHash, mix, owners
 
-_PLACE = np.uint64((1 << 28) - 1)
+#: Positions fill the lower bits of a hash; no text of Spark has more bytes.
+_PLACE = np.uint64((1 << 31) - 1)
 
 
 @dataclass

@@ -124,39 +124,47 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, rotations: int = 3,
     ``rotations`` rotations, and enough for an expected share ``recall`` of the links at ``cosine`` itself; closer vectors are missed less.
     Rotations are learned on at most ``sample`` vectors; all are indexed.  Keys get a bit longer whenever the
     number of vectors doubles, so that a table's buckets hold about ``bucket`` vectors; larger ones are compared in blocks of ``block``.
-    A null or zero vector, one with null or non-finite components, and one not as long as most link with nothing.  Repeated
+    Vectors are compared with those of the same length; each length has tables of its own.  A null or zero vector and one
+    with null or non-finite components link with nothing.  Repeated
     rows link like other equal vectors and each gives a result.  Rows without a vec_id are left out; other columns are ignored.
     """
     rows = embeddings.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     sound = F.expr("size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) "
                    "AND exists(embedding, x -> x <> 0)")
     distinct = rows.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    lengths = distinct.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    if lengths is None:
+    distinct = saved(distinct, "vectors")
+    lengths = distinct.groupBy(F.size("embedding").alias("dims")).count().orderBy("dims").collect()
+    if not lengths:
         return rows.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
-    dims, n = lengths
-    distinct = saved(distinct.where(F.size("embedding") == dims), "vectors")
+    met = None
+    for dims, n in lengths:
+        found = _links(distinct.where(F.size("embedding") == dims), dims, n, cosine, rotations, bucket, block, sample, recall)
+        met = found if met is None else met.union(found)
+
+    links = met.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = components(met.selectExpr("node AS a", "root AS b"))
+    nodes = distinct.join(links, "node", "left").join(roots, "node", "left").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("root"))
+    return rows.join(nodes, "embedding", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"),
+        F.expr("vec_id = coalesce(root, vec_id)").alias("kept"))
+
+
+def _links(distinct: DataFrame, dims: int, n: int, cosine: float, rotations: int, bucket: int, block: int, sample: int, recall: float) -> DataFrame:
+    """``node, links, root`` of the ``n`` different vectors of one length that meet a similar one in some table."""
     picked = distinct.select("node").orderBy(F.xxhash64("node")).limit(sample)
     learned_on = distinct.join(F.broadcast(picked), "node").select("node", "embedding").toArrow().sort_by("node")
     bits = min(max(1, round(np.log2(max(2, n / bucket)))), 30, rotations * dims)
     turned = learn_rotations(unit_vectors(learned_on.column("embedding").combine_chunks(), dims), bits, cosine, recall, rotations)
 
     placed = distinct.mapInArrow(
-        partial(_place, rotations=embeddings.sparkSession.sparkContext.broadcast(turned), bits=bits),
+        partial(_place, rotations=distinct.sparkSession.sparkContext.broadcast(turned), bits=bits),
         "place long, key long, node long, copies long, embedding array<double>, keys array<int>")
     sizes = placed.groupBy("place", "key").agg(F.floor(F.count("*") / block).alias("more"))
     parted = placed.join(sizes, ["place", "key"]).withColumn("part", F.expr("pmod(xxhash64(node), more + 1)"))
     parted = parted.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "more")))
     groups = parted.groupBy("place", "key", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
-    met = saved(groups.applyInArrow(_compare(dims, cosine), "node long, links long, root long"), "vector-links")
-
-    links = met.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = components(met.selectExpr("node AS a", "root AS b"))
-    nodes = distinct.join(links, "node", "left").join(roots, "node", "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("root"))
-    return rows.join(nodes, "embedding", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"),
-        F.expr("vec_id = coalesce(root, vec_id)").alias("kept"))
+    return saved(groups.applyInArrow(_compare(dims, cosine), "node long, links long, root long"), "vector-links")
 
 
 def embeddings_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

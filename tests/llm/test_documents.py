@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coverwise.llm import bpe, chunks, jaccard_join, language, mixing, passages, quality, suffixes
 
@@ -156,6 +157,20 @@ def test_encoding_equals_the_tokenizers_library(docs, texts):
         assert row.ids == ids and row.decoded == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_marks_in_a_row_are_ordered_as_the_tokenizers_library_does(spark):
+    import unicodedata
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    reference = Tokenizer.from_file(path)
+    marks = [chr(i) for i in range(0x110000) if unicodedata.combining(chr(i))]
+    texts = [f"a{m}\u0323 b\u0301{m} {m}e" for m in marks]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    wrong = [r.doc_id for r in bpe.encoded(rows, path, with_decoded=False).collect() if r.ids != reference.encode(texts[r.doc_id], add_special_tokens=False).ids]
+    assert len(marks) > 900 and not wrong
+
+
 def test_mix_meets_targets_and_repeats(docs, texts):
     first, again = ([tuple(r) for r in mixing.mixed(docs, node=10).orderBy("doc_id").collect()] for _ in range(2))
     assert first == again and len(first) == len(texts)
@@ -177,6 +192,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language.identified(alien, model).first().rejected
 
 
+def test_letters_beyond_the_first_plane_are_letters(spark):
+    model = language.fit_languages(spark.createDataFrame([("xx", "\U00020020\U00020021 " * 9), ("yy", "ab " * 9)], "lang string, text string"))
+    odd = spark.createDataFrame([(i, chr(c) * 5) for i, c in enumerate((0x10020 + 0x260, 0x20020, 0x30020))], "doc_id long, text string")
+    assert all(r.lang_pred != "und" for r in language.identified(odd, model).collect())
+    assert np.isfinite(model.ceilings).all()
+
+
 def test_language_models_keep_every_sequence(spark):
     # Made-up text: random ideographs, so that nearly every sequence is a new one.
     texts = ["".join(map(chr, row)) for row in np.random.default_rng(3).integers(0x4E00, 0x9000, (8, 40_000))]
@@ -197,6 +219,28 @@ def test_quality_model_finds_held_out_junk(spark):
     assert len(got) == 401 and all(got[i] == (i % 4 != 0) for i in range(200, 400))
 
 
+@pytest.mark.parametrize("kinds", ["100000", "010101", "111110", "000111"])
+def test_few_labels_of_both_kinds_give_a_model(spark, kinds):
+    # Made-up documents: junk consists of symbols.
+    rows = [(i, "good words here " * 9 if i >= 6 and i % 2 or i < 6 and kinds[i] == "1" else "*** ### " * 9, "en", "s", 100) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, int(k)) for i, k in enumerate(kinds)], "doc_id long, quality int")
+    got = {r.doc_id: r.score for r in quality.scored(docs, quality.fit_quality(docs, labels)).collect()}
+    assert min(got[i] for i in range(7, 40, 2)) > max(got[i] for i in range(6, 40, 2))
+
+
+def test_accepted_rows_are_judged_one_by_one(spark):
+    # Made-up documents: junk consists of symbols; ids are shared or missing, and the extra columns clash with the scorer's own.
+    good, junk = "good words here " * 9, "*** ### " * 9
+    rows = [(i, good if i % 2 else junk, "en", "s", 100, {"a": i}, 0.5) for i in range(80)]
+    rows += [(None, good, "en", "s", 100, None, 0.5), (None, junk, "en", "s", 100, None, 0.5), (7, junk, "en", "s", 100, {"b": 1}, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, `row` map<string,int>, score double")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60) if i != 7], "doc_id long, quality int")
+    kept = quality.accepted(docs, quality.fit_quality(docs, labels))
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where(F.col("text") == good).collect()))
+
+
 def test_quality_views_teach_each_other_about_all_unlabelled_documents(spark, monkeypatch):
     # Made-up documents: source and length tell junk from good ones, as symbols in the text do.
     rows = [(i, "good words here " * 9 if i % 2 else "*** ### " * 9, "en", f"s{i % 2}", 100 + i % 2) for i in range(6000)]

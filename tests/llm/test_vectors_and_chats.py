@@ -27,6 +27,14 @@ def test_links_equal_all_pairs_cosines(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_each_length_has_links_of_its_own(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.standard_normal(8).tolist()) for i in range(50)]
+    rows += [(100, [1.0, 2.0, 3.0]), (101, [1.0, 2.0, 3.1]), (102, [1.0, 2.0, 3.0]), (103, [-3.0, 1.0, 0.0]), (104, [2.0]), (105, [3.0]), (106, [-3.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i] for i in range(100, 107)] == [(2, 100), (2, 100), (2, 100), (0, 103), (1, 104), (1, 104), (0, 106)]
+
+
 @pytest.mark.parametrize("vectors", [80_000, 5_000_000, 100_000_000])
 def test_long_keys_of_large_tables_find_partners_at_the_threshold(vectors):
     rng = np.random.default_rng(1)
