@@ -70,6 +70,18 @@ SCHEMAS: dict[str, str] = {
     "payment_audits": (
         "audit_id bigint, audited_at timestamp_ntz, transaction_reference string, correlation_id bigint, application string"
     ),
+    "contact_records": (
+        "export string, record_id bigint, recorded_at timestamp_ntz, agent string, client_key bigint, "
+        "call struct<queue: string, wait_seconds: int, talk_seconds: int, abandoned: int>, "
+        "activity struct<activity: string, seconds: int>, chat struct<score: int, comment: string>, "
+        "ticket struct<ticket_key: string, request_type: string, status: string, updated_at: timestamp_ntz, summary: string>, "
+        "survey struct<contact_type: string, recommend_score: int, comment: string>, "
+        "evaluation struct<evaluator: string, question: string, score: int, max_score: int>"
+    ),
+    "sanctions_list": (
+        "entry_id bigint, name_6 string, name_1 string, name_2 string, name_3 string, name_4 string, name_5 string, "
+        "group_type string, regime string, group_id bigint"
+    ),
     "email_events": (
         "event_id string, client_key string, campaign_id string, campaign_label string, message_id string, "
         "event_type string, event_at timestamp_ntz, loaded_at timestamp_ntz"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from coverwise.plans import checks, gateway
+from coverwise.plans import agents, checks, gateway, insurers
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir, duck, odd_dir
 
@@ -36,6 +36,11 @@ def test_gateway_matches_sql_on_odd_tables(spark, odd, name):
     assert_matches_sql(getattr(gateway, name)(spark, odd), odd, name)
 
 
+@pytest.mark.parametrize("query", [agents.agent_scorecard, insurers.insurer_premium_recon])
+def test_scorecards_match_sql(spark, tables, query):
+    assert_matches_sql(query(spark, tables), tables, query.__name__)
+
+
 def test_daily_run_equals_report(spark, tables):
     assert_matches_sql(checks.recon_daily_run(spark, tables), tables, "recon_daily_run")
 
