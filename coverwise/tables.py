@@ -78,9 +78,17 @@ SCHEMAS: dict[str, str] = {
         "survey struct<contact_type: string, recommend_score: int, comment: string>, "
         "evaluation struct<evaluator: string, question: string, score: int, max_score: int>"
     ),
+    "mail_records": (
+        "export string, suppression_id bigint, email string, created bigint, reason string, day string, "
+        "stats array<struct<name: string, metrics: struct<requests: bigint, delivered: bigint, opens: bigint, "
+        "unique_opens: bigint, clicks: bigint, unique_clicks: bigint, bounces: bigint, unsubscribes: bigint>>>"
+    ),
     "sanctions_list": (
         "entry_id bigint, name_6 string, name_1 string, name_2 string, name_3 string, name_4 string, name_5 string, "
-        "group_type string, regime string, group_id bigint"
+        "title string, birth_date string, birth_town string, birth_country string, nationality string, passport string, "
+        "national_id string, position string, address_1 string, address_2 string, address_3 string, address_4 string, "
+        "address_5 string, address_6 string, postcode string, country string, notes string, group_type string, "
+        "alias_type string, regime string, listed_on string, updated_on string, group_id bigint"
     ),
     "email_events": (
         "event_id string, client_key string, campaign_id string, campaign_label string, message_id string, "
