@@ -163,6 +163,23 @@ def _taught_sums(batches: Iterator[pa.RecordBatch], history: list[tuple[Logistic
     yield pa.RecordBatch.from_pydict({"sums": pa.array([np.concatenate([t.ravel() for t in total])], pa.list_(pa.float64()))})
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        total = total + batch.column("sums").flatten().to_numpy().reshape(batch.num_rows, -1).sum(axis=0)
+    if np.ndim(total):
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([total], pa.list_(pa.float64()))})
+
+
+def summed(parts: DataFrame, n: int, fan: int = 64) -> np.ndarray:
+    """The sum of the arrays in ``parts``, one from each of ``n`` tasks; beyond ``fan`` of them tasks add them up first, so the driver gets few."""
+    while n > fan:
+        n = -(-n // fan)
+        parts = parts.repartition(n).mapInArrow(_added, "sums array<double>")
+    found = parts.toArrow().column("sums").combine_chunks()
+    return found.flatten().to_numpy().reshape(len(found), -1).sum(axis=0)
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
@@ -188,13 +205,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000, roun
         LOG.warning("no quality model: the labelled documents are not of both kinds, so every document will be kept")
         return None
     unlabelled = features(_with_buckets(docs).withColumn("quality", F.lit(-1))).join(known, "doc_id", "left_anti")  # features are shorter than texts
-    unlabelled = saved(unlabelled.select("features"), "unlabelled").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    unlabelled = saved(unlabelled.select("features"), "unlabelled").coalesce(tasks)
 
     def others(history: list[tuple[Logistic, ...]], weights: list[np.ndarray]) -> list[np.ndarray]:
-        sums = unlabelled.mapInArrow(partial(_taught_sums, history=history, weights=weights, sure=sure), "sums array<double>").toArrow()
+        sums = unlabelled.mapInArrow(partial(_taught_sums, history=history, weights=weights, sure=sure), "sums array<double>")
         sizes = [(len(w) + 1) * len(w) for w in weights]
-        total = sums.column("sums").combine_chunks().flatten().to_numpy().reshape(-1, sum(sizes)).sum(axis=0)
-        return [part.reshape(-1, len(w)) for part, w in zip(np.split(total, sizes[:1]), weights, strict=True)]
+        return [part.reshape(-1, len(w)) for part, w in zip(np.split(summed(sums, tasks), sizes[:1]), weights, strict=True)]
 
     return co_train(_views(rows.column("features").combine_chunks().take(pa.array(order))), label, rounds=rounds, others=others)
 

@@ -241,6 +241,12 @@ def test_accepted_rows_are_judged_one_by_one(spark):
     assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where(F.col("text") == good).collect()))
 
 
+@pytest.mark.parametrize("fan", [2, 64])
+def test_sums_of_many_tasks_are_added_in_a_tree(spark, fan):
+    parts = spark.createDataFrame([([float(i), 1.0],) for i in range(50)], "sums array<double>").repartition(9)
+    assert quality.summed(parts, 50, fan).tolist() == [1225, 50]
+
+
 def test_quality_views_teach_each_other_about_all_unlabelled_documents(spark, monkeypatch):
     # Made-up documents: source and length tell junk from good ones, as symbols in the text do.
     rows = [(i, "good words here " * 9 if i % 2 else "*** ### " * 9, "en", f"s{i % 2}", 100 + i % 2) for i in range(6000)]
