@@ -1,9 +1,9 @@
-"""Removal of passages that repeat across or within documents, by seed and extend.
+"""Removal of passages that repeat across or within documents.
 
-Documents are joined on winnowed anchors, the seeds.  An anchor's stretch of
-context is extended to the left and to the right as far as documents agree:
-first as a whole block, and where blocks around one anchor differ, window by
-window.  The union of agreeing windows is the maximal repeat around the seed.
+Documents are joined on winnowed anchors, the seeds.  The stretch of text around
+an anchor is first compared as a whole, by one hash.  Where stretches around one
+anchor differ, each window of them is hashed and grouped, which finds every
+window that an extension of the match to the left and right would reach, without comparing documents in pairs.
 The earliest document keeps its copy.
 """
 
@@ -31,7 +31,7 @@ from coverwise.llm.repeats import (
     shared_blocks,
     window_starts,
 )
-from coverwise.llm.steps import saved
+from coverwise.llm.steps import joined_by_frequency, saved
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
@@ -110,9 +110,11 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, gram: int = 6,
     blocks = saved(gathered(shared.where("doc_id > first_doc"), "block", "blocks"), "passage-blocks")
     opened = saved(gathered(opened, "block", "open_blocks"), "open-blocks")
 
-    windows = docs.join(opened, "doc_id").mapInArrow(partial(_open_windows, **size), "doc_id long, seen_window long").repartition("seen_window")
-    first = windows.groupBy("seen_window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
-    later = windows.join(first.hint("shuffle_hash"), "seen_window").where("doc_id > first_doc")
+    windows = docs.join(opened, "doc_id").mapInArrow(partial(_open_windows, **size), "doc_id long, seen_window long")
+    windows = saved(windows, "windows")
+    first = saved(windows.groupBy("seen_window").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n")).where("first_doc < last_doc"), "first-windows")
+    later = joined_by_frequency(windows, first, "seen_window").where("doc_id > first_doc")
     decided = docs.join(blocks, "doc_id", "left").join(gathered(later, "seen_window", "windows"), "doc_id", "left")
     columns = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * with_text
     return decided.mapInArrow(partial(_remove, **size, with_text=with_text), columns)

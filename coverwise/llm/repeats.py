@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverwise.llm.arrays import SpanHash, mix, owners
+from coverwise.llm.steps import joined_by_frequency, saved
 
 #: Positions fill the lower bits of a hash; no text of Spark has more bytes.
 _PLACE = np.uint64((1 << 31) - 1)
@@ -110,13 +111,14 @@ def shared_blocks(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     The second has ``doc_id, block, anchor`` for one document of each
     block whose anchor also stands in other blocks, so that parts may be shared.
     """
-    placed = runs.repartition("block")
-    seen = placed.groupBy("block").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min("anchor").alias("anchor"))
-    shared = placed.select("doc_id", "block").join(
-        seen.where("first_doc < last_doc").select("block", "first_doc").hint("shuffle_hash"), "block")
-    anchors = seen.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    return shared, seen.select(F.col("first_doc").alias("doc_id"), "block", "anchor").join(anchors, "anchor")
+    runs = saved(runs, "runs")
+    seen = saved(runs.groupBy("block").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min("anchor").alias("anchor"),
+        F.count("*").alias("n")), "blocks")
+    several = seen.where("first_doc < last_doc").select("block", "first_doc", "n")
+    shared = joined_by_frequency(runs.select("doc_id", "block"), several, "block")
+    anchors = saved(seen.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
+    return shared, joined_by_frequency(seen.select(F.col("first_doc").alias("doc_id"), "block", "anchor"), anchors, "anchor")
 
 
 def gathered(rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ from coverwise.llm.repeats import (
     runs_of,
     shared_blocks,
 )
-from coverwise.llm.steps import saved
+from coverwise.llm.steps import joined_by_frequency, saved
 
 SHALLOW_BYTES = 24
 
@@ -210,8 +210,8 @@ def without_repeated_strings(docs: DataFrame, window: int = 200, gram: int = 64,
     parts = saved(segments.select("sorted_with", "doc_id", "block", "content", "spread").groupBy("sorted_with").applyInArrow(
         sort_group, "doc_id long, block long, first long, last long, compare long"), "repeated-parts")
     between = parts.where("compare <> 0")
-    several = between.groupBy("compare").agg(F.count("*").alias("n")).where("n > 1").select("compare")
-    parts = parts.where("compare = 0").union(between.join(several, "compare").select(*parts.columns))
+    several = saved(between.groupBy("compare").agg(F.count("*").alias("n")).where("n > 1"), "compared-parts")
+    parts = parts.where("compare = 0").unionByName(joined_by_frequency(between, several, "compare"))
     parts = gathered(parts, F.struct("block", "first", "last"), "parts")
 
     decided = docs.join(blocks, "doc_id", "left").join(parts, "doc_id", "left")

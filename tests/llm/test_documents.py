@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverwise.llm import bpe, chunks, jaccard_join, language, mixing, passages, quality, suffixes
+from coverwise.llm.steps import joined_by_frequency
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string"
@@ -122,9 +123,32 @@ def test_repeated_strings_equal_brute_force(docs, texts, group):
         for j in range(len(text) - 99):
             if times[text[j:j + 100]] > 1:
                 gone[j:j + 100] = True
-        expected[i] = (len(text), int(gone.sum()), np.frombuffer(text, np.uint8)[~gone].tobytes())
+        n_spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        expected[i] = (len(text), int(gone.sum()), n_spans, np.frombuffer(text, np.uint8)[~gone].tobytes())
     found = suffixes.without_repeated_strings(docs, window=100, gram=40, group=group)
-    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found.collect()} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()} == expected
+
+
+def test_frequent_keys_are_joined_where_their_rows_are(spark):
+    rows = spark.createDataFrame([(i, i % 3000 if i % 3 else -1) for i in range(9000)], "doc_id long, k long")
+    keys = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).where("k % 2 <> 0")
+    got = joined_by_frequency(rows, keys, "k")
+    assert got.columns == ["k", "doc_id", "least"]
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.join(keys, "k").drop("n").collect()))
+    assert joined_by_frequency(rows, keys.limit(0), "k").isEmpty()
+
+
+def test_a_passage_in_every_document_goes_from_all_but_the_first(spark):
+    # Made-up documents: own words around one shared passage, some of them whole copies.
+    passage = [f"p{i}" for i in range(40)]
+    texts = {i: " ".join([f"a{i % 900}x{j}" for j in range(30)] + passage + [f"b{i % 900}x{j}" for j in range(30)]) for i in range(1000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in passages.without_repeated_passages(docs).collect()}
+    assert got == {i: 0 if not i else 40 if i < 900 else 100 for i in texts}
+    spans = {r.doc_id: (r.n_removed, r.n_spans) for r in suffixes.without_repeated_strings(docs, window=100, gram=40).collect()}
+    # Bytes beside the passage may agree too, so the exact length is known only for documents that have a copy.
+    assert all(n == len(texts[i]) and spans_of == 1 for i, (n, spans_of) in spans.items() if i >= 900 or i < 100)
+    assert all(n >= len(" ".join(passage)) and spans_of == 1 for n, spans_of in spans.values())
 
 
 def test_suffixes_come_in_order():
