@@ -108,8 +108,8 @@ def shared_blocks(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From ``doc_id, anchor, block`` rows: each document's blocks that others have too, and the blocks left open.
 
     The first has ``doc_id, block, first_doc`` for blocks of several documents.
-    The second has ``doc_id, block, anchor`` for one document of each
-    block whose anchor also stands in other blocks, so that parts may be shared.
+    The second has ``doc_id, block, anchor, n_blocks`` for one document of each
+    block whose anchor stands in several blocks, ``n_blocks``, so that parts may be shared.
     """
     runs = saved(runs, "runs")
     seen = saved(runs.groupBy("block").agg(
@@ -117,7 +117,7 @@ def shared_blocks(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("n")), "blocks")
     several = seen.where("first_doc < last_doc").select("block", "first_doc", "n")
     shared = joined_by_frequency(runs.select("doc_id", "block"), several, "block")
-    anchors = saved(seen.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
+    anchors = saved(seen.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").withColumn("n_blocks", F.col("n")), "anchors")
     return shared, joined_by_frequency(seen.select(F.col("first_doc").alias("doc_id"), "block", "anchor"), anchors, "anchor")
 
 

@@ -101,7 +101,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterato
 
 
 def _segments(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of each block listed in ``open_blocks``."""
+    """The bytes of each block listed in ``open_blocks``, with its entries in ``sorted_with`` and ``spread``."""
     for batch in batches:
         for text in text_slices(batch.column("text")):
             runs = runs_of(SpanHash(BYTE_VALUES[text.data]), text.bounds, window, gram)
@@ -110,8 +110,13 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iter
             content = text.data[in_turn(start, length)]
             offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             ids = in_rows(batch, "doc_id", text.rows).to_numpy()
+            blocks, sorted_with, spread = (in_rows(batch, name, text.rows).flatten().to_numpy(zero_copy_only=False)
+                                           for name in ("open_blocks", "sorted_with", "spread"))
+            by = np.argsort(blocks.view(np.uint64))
+            entry = by[np.searchsorted(blocks.view(np.uint64)[by], runs.block[wanted])]
             yield from batches_of({
-                "doc_id": ids[owners(runs.bounds)[wanted]], "anchor": runs.anchor[wanted], "block": runs.block[wanted],
+                "sorted_with": sorted_with[entry], "spread": spread[entry],
+                "doc_id": ids[owners(runs.bounds)[wanted]], "block": runs.block[wanted],
                 "content": pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(content)])})
 
 
@@ -195,19 +200,20 @@ def without_repeated_strings(docs: DataFrame, window: int = 200, gram: int = 64,
     opened = saved(opened, "open-blocks")
 
     groups = opened.count() // group + 1
-    large = opened.groupBy("anchor").agg((F.count("*") / group).cast("int").alias("more")).where("more > 0")
-    segments = (
-        docs.join(gathered(opened, "block", "open_blocks"), "doc_id")
-        .mapInArrow(partial(_segments, **size), "doc_id long, anchor long, block long, content binary")
-        .join(large, "anchor", "left")
-        .withColumn("spread", F.col("more").isNotNull())
-        .withColumn("sorted_with", F.when(F.col("spread"), F.xxhash64("anchor", F.expr("pmod(xxhash64(block), more + 1)")))
-                    .otherwise(F.expr(f"pmod(xxhash64(anchor), {groups})")))
-    )
+    more = F.expr(f"n_blocks DIV {group}")
+    entries = opened.select(
+        "doc_id", "block", (more > 0).alias("spread"),
+        F.when(more > 0, F.xxhash64("anchor", F.pmod(F.xxhash64("block"), more + 1)))
+        .otherwise(F.pmod(F.xxhash64("anchor"), F.lit(groups))).alias("sorted_with"))
+    listed_blocks = gathered(entries, F.struct("block", "sorted_with", "spread"), "entries").select(
+        "doc_id", F.col("entries.block").alias("open_blocks"), "entries.sorted_with", "entries.spread")
+    segments = docs.join(listed_blocks, "doc_id").mapInArrow(
+        partial(_segments, **size), "sorted_with long, spread boolean, doc_id long, block long, content binary")
+
     def sort_group(table: pa.Table) -> pa.Table:
         return _repeated_parts(table, window)
 
-    parts = saved(segments.select("sorted_with", "doc_id", "block", "content", "spread").groupBy("sorted_with").applyInArrow(
+    parts = saved(segments.groupBy("sorted_with").applyInArrow(
         sort_group, "doc_id long, block long, first long, last long, compare long"), "repeated-parts")
     between = parts.where("compare <> 0")
     several = saved(between.groupBy("compare").agg(F.count("*").alias("n")).where("n > 1"), "compared-parts")
