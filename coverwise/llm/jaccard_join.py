@@ -16,6 +16,8 @@ therefore always shares a signature made of shingles.
 Candidates are then compared exactly.  First every set is compared with one hub
 of each signature it shares, which is linear in a group of near copies.
 Only sets that this leaves in different components are compared with each other.
+Where many different texts share a signature, as those with one opening do, it is
+first combined with signatures of other divisions, which similar sets share too.
 """
 
 from __future__ import annotations
@@ -30,10 +32,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverwise.llm.arrays import CASELESS_VALUES, SpanHash, mix, owners, signed, text_slices, words_of
-from coverwise.llm.steps import components, saved
+from coverwise.llm.steps import components, joined_by_frequency, saved
 
 SKETCH_WORDS = 16
 FILTER_BITS = 24
+#: A signature is crowded if it gives its sets more partners than this on average.
+PARTNERS = 64
+#: How often crowded signatures are combined with those of another division.
+REFINEMENTS = 4
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
 
@@ -101,8 +107,11 @@ def long_sketch(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array((begins // 64).astype(np.int32)), pa.array(np.packbits(odd).view(np.int64)))
 
 
-def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of each set, with the index of the set that gives each."""
+def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int, first_division: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of each set, with the index of the set that gives each.
+
+    Similar sets share one whatever ``first_division`` is, the number of the division to begin with.
+    """
     tops, differences = size_bands(percent), most_differences(percent)
     sizes = np.diff(bounds)
     found, of = [], []
@@ -112,7 +121,7 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
         spare = np.maximum(1, allowed // 8)
         parts = allowed + 1 + spare
         rest = np.flatnonzero((sizes > 0) & (allowed > 0))
-        division = 0
+        division = first_division
         while len(rest):
             row = np.repeat(rest, sizes[rest])
             inner = np.arange(len(row)) - np.repeat(np.cumsum(sizes[rest]) - sizes[rest], sizes[rest])
@@ -156,13 +165,38 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
             yield pa.RecordBatch.from_arrays([signed(found[keep]), signed(ids[of[keep]])], ["signature", "set_id"])
 
 
+def _named(ids: DataFrame) -> Broadcast:
+    """A bitmap of fixed size with the bit of each set in column ``id`` on; it may name other sets as well."""
+    place = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1)
+    bits = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(id & 63 AS int))")).alias("bits")).toPandas()
+    named = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    named[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    return ids.sparkSession.sparkContext.broadcast(named)
+
+
+def _is_named(ids: np.ndarray, named: Broadcast) -> np.ndarray:
+    low = (ids & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (named.value[low >> 6] >> (low & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
+def _sign_again(batches: Iterator[pa.RecordBatch], width: int, percent: int, division: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Signatures under other divisions for each set that ``wanted`` may name."""
+    for batch in batches:
+        for _, hashes, bounds in shingle_sets(batch.column("text"), width):
+            ids = set_ids(hashes, bounds)
+            kept = _is_named(ids, wanted)
+            sizes = np.diff(bounds)
+            found, of = signatures(hashes[np.repeat(kept, sizes)], np.concatenate([[0], np.cumsum(sizes[kept])]), percent, division)
+            yield pa.RecordBatch.from_arrays([signed(ids[kept][of]), signed(found)], ["set_id", "other"])
+
+
 def _list_shingles(batches: Iterator[pa.RecordBatch], width: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The shingles of each set that ``wanted`` may name: its bit for the set's lowest bits is on."""
+    """The shingles of each set that ``wanted`` may name."""
     for batch in batches:
         for _, hashes, bounds in shingle_sets(batch.column("text"), width):
             ids = set_ids(hashes, bounds)
-            low = (ids & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-            kept = (wanted.value[low >> 6] >> (low & 63).astype(np.uint64)) & np.uint64(1) == 1
+            kept = _is_named(ids, wanted)
             sizes = np.diff(bounds)
             ends = np.concatenate([[0], np.cumsum(sizes[kept])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), signed(hashes[np.repeat(kept, sizes)]))
@@ -190,12 +224,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     Shingles are listed only for sets in ``pairs``.  These are picked out in the scan by a
     bitmap of fixed size; what it lets through beyond them finds no partner in the joins.
     """
-    place = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(id & 63 AS int))")).alias("bits")).toPandas()
-    wanted = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    wanted[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    listing = partial(_list_shingles, width=width, wanted=docs.sparkSession.sparkContext.broadcast(wanted))
+    listing = partial(_list_shingles, width=width, wanted=_named(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
     shingles = saved(docs.mapInArrow(listing, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingles")
     common = F.size(F.array_intersect("x", "y"))
     found = (
@@ -205,6 +234,39 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     return saved(found.select("a", "b"), "set-links")
 
 
+def _between_groups(rows: DataFrame) -> DataFrame:
+    """``set_id, signature, root`` rows of the signatures that sets of several groups have."""
+    together = Window.partitionBy("signature")
+    spread = rows.select("*", F.min("root").over(together).alias("low"), F.max("root").over(together).alias("high"))
+    return spread.where("low < high").select("set_id", "signature", "root")
+
+
+def without_crowds(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """``rows`` (``set_id, signature, root``) with crowded signatures replaced by finer ones.
+
+    A crowded signature is combined with each of the set's signatures under another division.
+    Similar sets share one of those as well, while texts that only have a
+    passage in common seldom do, so no link is lost and few of the other pairs are left.
+    Sets that stay together under all divisions are close to the threshold and are compared.
+    """
+    settled = []
+    for level in range(1, REFINEMENTS + 1):
+        groups = rows.groupBy("signature", "root").agg(F.count("*").alias("n"))
+        sizes = groups.groupBy("signature").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
+        crowded = saved(sizes.where(f"n * n - inside > {PARTNERS} * n").select("signature", "n"), "crowded-signatures")
+        if crowded.isEmpty():
+            break
+        settled.append(rows.join(crowded, "signature", "left_anti"))
+        crowd = saved(joined_by_frequency(rows, crowded, "signature"), "crowds")
+        again = partial(_sign_again, width=width, percent=percent, division=32 * level, wanted=_named(crowd.select(F.col("set_id").alias("id"))))
+        others = docs.mapInArrow(again, "set_id long, other long").distinct()
+        finer = crowd.join(others, "set_id").select("set_id", F.xxhash64("signature", "other").alias("signature"), "root")
+        rows = saved(_between_groups(finer), "finer-signatures")
+    for part in settled:
+        rows = rows.unionByName(part)
+    return rows
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (columns ``doc_id, text``).
 
@@ -245,8 +307,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         members.select("signature", "set_id").join(groups.toDF("set_id", "root"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
-    mixed = labelled.select("*", F.min("root").over(together).alias("low"), F.max("root").over(together).alias("high"))
-    open_sets = saved(mixed.where("low < high").select("set_id", "signature", "root").join(sizes, "set_id"), "open-sets")
+    spread = saved(_between_groups(labelled), "spread-signatures")
+    open_sets = saved(without_crowds(docs, spread, width, percent).join(sizes, "set_id"), "open-sets")
     one = open_sets.toDF("a", "signature", "a_root", *left.columns[1:])
     two = open_sets.toDF("b", "signature", "b_root", *right.columns[1:])
     across = one.join(two, (one.signature == two.signature) & F.expr("a < b AND a_root <> b_root") & possible)

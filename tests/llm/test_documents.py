@@ -6,13 +6,14 @@ import hashlib
 import os
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from coverwise.llm import bpe, chunks, jaccard_join, language, mixing, passages, quality, suffixes
-from coverwise.llm.steps import joined_by_frequency
+from coverwise.llm.steps import joined_by_frequency, saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string"
@@ -83,7 +84,24 @@ def test_long_near_duplicates_are_split_at_the_threshold(spark):
     assert got == expected
 
 
-def test_signatures_meet_for_every_similar_pair():
+def test_texts_with_one_opening_make_few_pairs_and_lose_no_link(spark):
+    rng = random.Random(8)
+    opening = " ".join(f"o{i}" for i in range(17))
+    texts = {i: f"{opening} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(25)) for i in range(1500)}
+    texts |= {i + 1500: texts[i] + " more" for i in range(0, 1500, 10)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == {i: i - 1500 if i >= 1500 else i for i in texts}
+
+    signed = docs.mapInArrow(partial(jaccard_join._sign, width=5, percent=80), "signature long, set_id long")
+    rows = saved(jaccard_join._between_groups(signed.select("set_id", "signature", F.col("set_id").alias("root"))), "test-signatures")
+    pairs = lambda x: x.groupBy("signature").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    finer = jaccard_join.without_crowds(docs, rows, 5, 80)
+    assert pairs(rows) > 100 * len(texts) and pairs(finer) < jaccard_join.PARTNERS * len(texts)
+
+
+@pytest.mark.parametrize("division", [0, 32, 128])
+def test_signatures_meet_for_every_similar_pair(division):
     rng = np.random.default_rng(2)
     for _ in range(300):
         n = int(rng.integers(5, 200))
@@ -91,7 +109,7 @@ def test_signatures_meet_for_every_similar_pair():
         drop = int(rng.integers(0, n // 5 + 1))
         b = a[drop:]
         both = np.concatenate([np.sort(a), np.sort(b)])
-        found, of = jaccard_join.signatures(both, np.array([0, n, n + len(b)]), 80)
+        found, of = jaccard_join.signatures(both, np.array([0, n, n + len(b)]), 80, division)
         assert not drop or 100 * len(b) < 80 * n or set(found[of == 0]) & set(found[of == 1])
 
 
