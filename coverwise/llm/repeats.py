@@ -27,12 +27,13 @@ _PLACE = np.uint64((1 << 31) - 1)
 
 @dataclass
 class Runs:
-    """Runs of windows with one anchor: first window, number of windows, hashes, and the range of runs of each text."""
+    """Runs of windows with one anchor: first window, number of windows, hashes, place of the anchor, and the range of runs of each text."""
 
     start: np.ndarray
     size: np.ndarray
     anchor: np.ndarray
     block: np.ndarray
+    seed: np.ndarray
     bounds: np.ndarray
 
 
@@ -55,14 +56,14 @@ def runs_of(spans: SpanHash, bounds: np.ndarray, window: int, gram: int) -> Runs
     starts, ranges = window_starts(bounds, window)
     if not len(starts):
         none = np.zeros(0, np.int64)
-        return Runs(none, none, none.view(np.uint64), none.view(np.uint64), np.zeros(len(bounds), np.int64))
+        return Runs(none, none, none.view(np.uint64), none.view(np.uint64), none, np.zeros(len(bounds), np.int64))
     grams = spans.of_length(gram)
     ordered = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     best = (sliding_min(ordered, window - gram + 1)[starts] & _PLACE).astype(np.int64)
     begins = np.flatnonzero((np.diff(best, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
     size = np.diff(begins, append=len(starts))
     start = starts[begins]
-    return Runs(start, size, grams[best[begins]], spans.of(start, start + size - 1 + window), np.searchsorted(begins, ranges))
+    return Runs(start, size, grams[best[begins]], spans.of(start, start + size - 1 + window), best[begins], np.searchsorted(begins, ranges))
 
 
 def listed(hashes: np.ndarray, bounds: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -76,6 +77,18 @@ def listed(hashes: np.ndarray, bounds: np.ndarray, lists: pa.Array) -> np.ndarra
     return np.isin(hashes + row(owners(bounds)), wanted + row(of))
 
 
+def placed(runs: Runs, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all entries ``block, first, last`` of the rows' lists (null: empty): where the block starts, and both numbers."""
+    parts = parts.fill_null([]) if parts.null_count else parts
+    block, first, last = (parts.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
+    of = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy(zero_copy_only=False))
+    if not len(block):
+        return of, first, last
+    key = runs.block + mix(owners(runs.bounds).astype(np.uint64))
+    by = np.argsort(key, kind="stable")
+    return runs.start[by[np.searchsorted(key[by], block.view(np.uint64) + mix(of.astype(np.uint64)))]], first, last
+
+
 def in_turn(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The numbers ``begin[i], begin[i] + 1, ...``, ``count[i]`` of them, for each i in turn."""
     return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverwise.llm.arrays import BYTE_VALUES, SpanHash, mix, owners, text_slices
+from coverwise.llm.arrays import BYTE_VALUES, SpanHash, owners, text_slices
 from coverwise.llm.repeats import (
     batches_of,
     covered,
@@ -28,6 +28,7 @@ from coverwise.llm.repeats import (
     in_rows,
     in_turn,
     listed,
+    placed,
     repeated_inside,
     runs_of,
     shared_blocks,
@@ -156,14 +157,7 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int, gram: int, with_text
             shared = listed(runs.block, runs.bounds, in_rows(batch, "blocks", text.rows))
             inside = repeated_inside(spans, runs, window, keep_first=False)
 
-            parts = in_rows(batch, "parts", text.rows)
-            parts = parts.fill_null([]) if parts.null_count else parts
-            block, first, last = (parts.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            of = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy(zero_copy_only=False))
-            key = runs.block + mix(owners(runs.bounds).astype(np.uint64))
-            by = np.argsort(key)
-            base = runs.start[by[np.searchsorted(key[by], block.view(np.uint64) + mix(of.astype(np.uint64)))]] if len(block) else of
-
+            base, first, last = placed(runs, in_rows(batch, "parts", text.rows))
             begin = np.concatenate([runs.start[shared], inside, base + first])
             end = np.concatenate([(runs.start + runs.size - 1)[shared], inside, base + last]) + window
             removed = covered(begin, end, len(text.data))

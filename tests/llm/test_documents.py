@@ -9,6 +9,7 @@ import re
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,7 +85,8 @@ def test_long_near_duplicates_are_split_at_the_threshold(spark):
     assert got == expected
 
 
-def test_texts_with_one_opening_make_few_pairs_and_lose_no_link(spark):
+def test_texts_with_one_opening_make_few_pairs_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PARTNERS", 64)
     rng = random.Random(8)
     opening = " ".join(f"o{i}" for i in range(17))
     texts = {i: f"{opening} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(25)) for i in range(1500)}
@@ -113,7 +115,8 @@ def test_signatures_meet_for_every_similar_pair(division):
         assert not drop or 100 * len(b) < 80 * n or set(found[of == 0]) & set(found[of == 1])
 
 
-def test_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("partners", [32, 1])
+def test_passages_equal_brute_force(docs, texts, partners):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
         words = WORD.findall(text or "")
@@ -124,10 +127,17 @@ def test_passages_equal_brute_force(docs, texts):
                 gone[j:j + 20] = [True] * 20
             seen.add(window)
         expected[i] = (len(words), sum(gone), " ".join(w for w, g in zip(words, gone, strict=True) if not g))
-    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.without_repeated_passages(docs).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.without_repeated_passages(docs, partners=partners).collect()}
     assert got == expected
 
 
+def test_matches_grow_from_the_anchor_to_both_sides():
+    first, second = [1, 2, 3, 50, 51, 6, 7, 8, 9], [9, 2, 3, 50, 51, 6, 7, 0]
+    table = pa.table({"doc_id": [4, 9], "anchor": [5, 5], "block": [1, 2], "before": [3, 3], "words": [first, second]})
+    assert passages.extended(table, window=6, gram=2).to_pylist() == [{"doc_id": 9, "block": 2, "first": 1, "last": 6}]
+    assert passages.extended(table, window=7, gram=2).num_rows == 0
+
+
 @pytest.mark.parametrize("group", [4096, 5])
 def test_repeated_strings_equal_brute_force(docs, texts, group):
     data = {i: (t or "").encode() for i, t in texts.items()}
