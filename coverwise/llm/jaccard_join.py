@@ -36,8 +36,8 @@ from coverwise.llm.steps import components, joined_by_frequency, saved
 
 SKETCH_WORDS = 16
 FILTER_BITS = 24
-#: A signature is crowded if it gives its sets more partners than this on average.
-PARTNERS = 64
+#: A signature is crowded if it gives its sets more partners than this on average; comparing fewer costs less than finer signatures.
+PARTNERS = 1000
 #: How often crowded signatures are combined with those of another division.
 REFINEMENTS = 4
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
