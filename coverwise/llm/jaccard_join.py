@@ -16,8 +16,8 @@ therefore always shares a signature made of shingles.
 Candidates are then compared exactly.  First every set is compared with one hub
 of each signature it shares, which is linear in a group of near copies.
 Only sets that this leaves in different components are compared with each other.
-Where many different texts share a signature, as those with one opening do, it is
-first combined with signatures of other divisions, which similar sets share too.
+Where many different texts share a signature, as those with one opening do, they
+meet by their rarest shingles instead, of which similar sets share one too.
 """
 
 from __future__ import annotations
@@ -36,10 +36,8 @@ from coverwise.llm.steps import components, joined_by_frequency, saved
 
 SKETCH_WORDS = 16
 FILTER_BITS = 24
-#: A signature is crowded if it gives its sets more partners than this on average; comparing fewer costs less than finer signatures.
+#: A signature is crowded if it gives its sets more partners than this on average; comparing fewer costs less than counting shingles.
 PARTNERS = 1000
-#: How often crowded signatures are combined with those of another division.
-REFINEMENTS = 4
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
 
@@ -180,17 +178,6 @@ def _is_named(ids: np.ndarray, named: Broadcast) -> np.ndarray:
     return (named.value[low >> 6] >> (low & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _sign_again(batches: Iterator[pa.RecordBatch], width: int, percent: int, division: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Signatures under other divisions for each set that ``wanted`` may name."""
-    for batch in batches:
-        for _, hashes, bounds in shingle_sets(batch.column("text"), width):
-            ids = set_ids(hashes, bounds)
-            kept = _is_named(ids, wanted)
-            sizes = np.diff(bounds)
-            found, of = signatures(hashes[np.repeat(kept, sizes)], np.concatenate([[0], np.cumsum(sizes[kept])]), percent, division)
-            yield pa.RecordBatch.from_arrays([signed(ids[kept][of]), signed(found)], ["set_id", "other"])
-
-
 def _list_shingles(batches: Iterator[pa.RecordBatch], width: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
     """The shingles of each set that ``wanted`` may name."""
     for batch in batches:
@@ -241,30 +228,38 @@ def _between_groups(rows: DataFrame) -> DataFrame:
     return spread.where("low < high").select("set_id", "signature", "root")
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, signature, root`` rows by which similar sets of different groups meet; ``sets`` has ``set_id, shingles, root``.
+
+    Similar sets share at least ``percent`` of the larger one's shingles.  So when all sets leave out
+    their most common shingles, one less than that share, two similar ones still have one in common.
+    A passage that many texts contain goes first.
+    """
+    together = Window.partitionBy("signature")
+    rows = sets.select("set_id", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("signature"))
+    spread = rows.select("*", F.count("*").over(together).alias("n"), F.min("root").over(together).alias("low"),
+                         F.max("root").over(together).alias("high")).where("low < high")
+    common_first = Window.partitionBy("set_id").orderBy(F.desc("n"), "signature")
+    kept = spread.select("set_id", "signature", "root", "size", F.row_number().over(common_first).alias("place"))
+    return kept.where(f"100 * place >= {percent} * size").select("set_id", "signature", "root")
+
+
 def without_crowds(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """``rows`` (``set_id, signature, root``) with crowded signatures replaced by finer ones.
+    """``rows`` (``set_id, signature, root``) with crowded signatures replaced by rare shingles of their sets.
 
-    A crowded signature is combined with each of the set's signatures under another division.
-    Similar sets share one of those as well, while texts that only have a
-    passage in common seldom do, so no link is lost and few of the other pairs are left.
-    Sets that stay together under all divisions are close to the threshold and are compared.
+    Texts that only have a passage in common seldom share those, so no link is lost and few of the
+    other pairs are left.  Each set is listed once, however many crowded signatures it has.
     """
-    settled = []
-    for level in range(1, REFINEMENTS + 1):
-        groups = rows.groupBy("signature", "root").agg(F.count("*").alias("n"))
-        sizes = groups.groupBy("signature").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-        crowded = saved(sizes.where(f"n * n - inside > {PARTNERS} * n").select("signature", "n"), "crowded-signatures")
-        if crowded.isEmpty():
-            break
-        settled.append(rows.join(crowded, "signature", "left_anti"))
-        crowd = saved(joined_by_frequency(rows, crowded, "signature"), "crowds")
-        again = partial(_sign_again, width=width, percent=percent, division=32 * level, wanted=_named(crowd.select(F.col("set_id").alias("id"))))
-        others = docs.mapInArrow(again, "set_id long, other long").distinct()
-        finer = crowd.join(others, "set_id").select("set_id", F.xxhash64("signature", "other").alias("signature"), "root")
-        rows = saved(_between_groups(finer), "finer-signatures")
-    for part in settled:
-        rows = rows.unionByName(part)
-    return rows
+    groups = rows.groupBy("signature", "root").agg(F.count("*").alias("n"))
+    sizes = groups.groupBy("signature").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
+    crowded = saved(sizes.where(f"n * n - inside > {PARTNERS} * n").select("signature", "n"), "crowded-signatures")
+    if crowded.isEmpty():
+        return rows
+    crowd = saved(joined_by_frequency(rows, crowded, "signature").select("set_id", "root").distinct(), "crowds")
+    listing = partial(_list_shingles, width=width, wanted=_named(crowd.select(F.col("set_id").alias("id"))))
+    listed = docs.mapInArrow(listing, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    rarest = saved(_rarest_shingles(listed.join(crowd, "set_id"), percent), "rare-shingles")
+    return rows.join(crowded, "signature", "left_anti").unionByName(rarest)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

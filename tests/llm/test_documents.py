@@ -102,6 +102,19 @@ def test_texts_with_one_opening_make_few_pairs_and_lose_no_link(spark, monkeypat
     assert pairs(rows) > 100 * len(texts) and pairs(finer) < jaccard_join.PARTNERS * len(texts)
 
 
+def test_crowded_signatures_are_not_multiplied(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PARTNERS", 16)
+    rng = random.Random(9)
+    opening = " ".join(f"o{i}" for i in range(60))
+    texts = [f"{opening} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(100)]
+    docs = spark.createDataFrame([*enumerate(texts), (100, texts[7] + " more")], "doc_id long, text string")
+    signed = docs.mapInArrow(partial(jaccard_join._sign, width=5, percent=80), "signature long, set_id long")
+    rows = saved(jaccard_join._between_groups(signed.select("set_id", "signature", F.col("set_id").alias("root"))), "test-signatures")
+    finer = jaccard_join.without_crowds(docs, rows, 5, 80)
+    assert 2 <= finer.count() <= rows.count()
+    assert finer.groupBy("signature").agg(F.count_distinct("set_id").alias("n")).where("n > 1").count() > 0
+
+
 @pytest.mark.parametrize("division", [0, 32, 128])
 def test_signatures_meet_for_every_similar_pair(division):
     rng = np.random.default_rng(2)
