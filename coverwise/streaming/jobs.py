@@ -19,16 +19,12 @@ restarts and each input row is processed once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coverwise.operators.relational import newest_per_key
 from coverwise.plans.funnel import EVENT_COLUMNS, TEST_ACCOUNT_MARK, clean_events
-from coverwise.plans.gateway import PAYMENT_COLUMNS, PAYMENTS_SCHEMA, flatten_gateway, key_and_sign
+from coverwise.plans.gateway import FLAT_COLUMNS, PAYMENTS_SCHEMA, flatten_gateway, key_and_sign
 from coverwise.streaming.batches import read_batches, write_batch
 from coverwise.tables import SCHEMAS
 
@@ -101,31 +97,29 @@ def label_daily_counts(spark: SparkSession, counts_sink: str) -> DataFrame:
     )
 
 
-def first_of_key(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest-extracted row of a payment key, the first time that the key comes."""
-    first = pd.concat([part.nsmallest(1, "extracted_at") for part in parts]).nsmallest(1, "extracted_at")
-    if not state.exists:
-        state.update((True,))
-        yield first[PAYMENT_COLUMNS]
-
-
 def run_gateway_load(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append each newly landed gateway row whose key was never seen before.
 
     The state store remembers the keys, so a batch reads its own rows and never the
-    sink, however large that has grown.  State, progress and sink files are committed
-    together, so a restart neither loses nor repeats a row.
+    sink, however large that has grown.  A batch holds its rows and, without a row, the keys
+    that are new in it; those keys' earliest rows are stored.  A replayed batch finds the same
+    keys and rewrites its folder, so a restart neither loses nor repeats a row.
     """
     _use_rocksdb(spark)
     raw = spark.readStream.schema(SCHEMAS["gateway_transactions"]).option(
         "maxFilesPerTrigger", files_per_batch
     ).parquet(landing)
     keyed = key_and_sign(flatten_gateway(raw, ("extracted_at",)), ("extracted_at",))
-    fresh = keyed.groupBy("row_id").applyInPandasWithState(
-        first_of_key, PAYMENTS_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = fresh.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    _run(writer.outputMode("append"))
+    rows = keyed.select("row_id", F.struct("extracted_at", F.struct(*FLAT_COLUMNS).alias("payment")).alias("row"))
+    new_keys = keyed.select("row_id").dropDuplicates()
+
+    def store_first(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("row_id").agg(F.min("row").alias("row"), F.bool_or(F.col("row").isNull()).alias("new")).where("new")
+        write_batch(first.select("row.payment.*", "row_id"), sink, batch_id)
+
+    writer = rows.unionByName(new_keys, allowMissingColumns=True).writeStream.option("checkpointLocation", checkpoint)
+    _run(writer.outputMode("append").foreachBatch(store_first))
 
 
 def read_payments(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(PAYMENTS_SCHEMA).parquet(sink)
+    return read_batches(spark, sink, PAYMENTS_SCHEMA)

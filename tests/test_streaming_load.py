@@ -6,6 +6,7 @@ import glob
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from coverwise.streaming import jobs
 from coverwise.tables import read_table
@@ -22,7 +23,8 @@ def test_later_runs_know_earlier_keys_without_reading_the_sink(spark, tmp_path):
     run()
     first = jobs.read_payments(spark, sink).select("row_id").collect()
     # Stored rows are made unreadable on purpose: the next run must not need them.
-    stored = glob.glob(f"{sink}/*.parquet")
+    stored = glob.glob(f"{sink}/**/*.parquet", recursive=True)
+    assert stored
     kept = {path: open(path, "rb").read() for path in stored}
     for path in stored:
         with open(path, "wb") as file:
@@ -40,3 +42,18 @@ def test_later_runs_know_earlier_keys_without_reading_the_sink(spark, tmp_path):
     assert len(found) == len(set(found)) > len(first) > 0
     key = F.concat_ws("-", *[F.coalesce(c, F.lit("")) for c in ("id", "order_id", "status")])
     assert set(found) == {r[0] for r in raw.select(key).distinct().collect()}
+
+
+def test_rows_pass_through_no_python_and_the_earliest_stays(spark, tmp_path, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("a Python call for each key costs more than the rest of the load")
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
+    landing, sink, checkpoint = (str(tmp_path / name) for name in ("landing", "sink", "checkpoint"))
+    one = read_table(spark, data_dir("sf0.001"), "gateway_transactions").limit(1)
+    at = lambda days, fee: one.withColumn("extracted_at", F.expr(f"TIMESTAMP_NTZ '2025-01-01' + INTERVAL {days} DAYS")).withColumn(
+        "tax_amount", F.lit(fee).cast("decimal(18,2)"))
+    for batch in (at(3, 3).union(at(2, 2)).union(at(4, 4)), at(5, 5)):
+        batch.write.mode("append").parquet(landing)
+        jobs.run_gateway_load(spark, landing, sink, checkpoint)
+    assert [r.tax_amount for r in jobs.read_payments(spark, sink).collect()] == [2]
