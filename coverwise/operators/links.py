@@ -34,6 +34,20 @@ def components(links: DataFrame) -> DataFrame:
         links = saved(smaller.union(least).distinct(), "links")
 
 
+def components_by_hubs(links: DataFrame) -> DataFrame:
+    """:func:`components` for ``links`` from nodes ``a`` to hubs ``b``, where no hub is an ``a``; the root is one of the hubs.
+
+    A node with one hub goes where that hub goes.  So only hubs are searched for groups, over the
+    links that nodes with several hubs make between them, and the nodes follow in one join.
+    """
+    links = saved(links.distinct(), "hub-links")
+    least = saved(links.groupBy("a").agg(F.min("b").alias("hub"), F.max("b").alias("top")), "hubs")
+    between = links.join(least.where("hub < top"), "a").where("b <> hub").select(F.col("b").alias("a"), F.col("hub").alias("b"))
+    groups = components(between)
+    nodes = least.join(groups, least["hub"] == groups["node"], "left").select(F.col("a").alias("node"), F.coalesce("root", "hub").alias("root"))
+    return nodes.union(groups)
+
+
 def groups_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """``node, root`` for nodes that share a value with another one, directly or through others.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverwise.functions.columns import MONEY, integer_text, signed_amount
-from coverwise.operators.links import components
+from coverwise.operators.links import components_by_hubs
 from coverwise.plans.reconciliation import ORDER_PREFIX, SETTLED_STATUS, combined_logs, combined_settlements
 from coverwise.sources.store import saved
 from coverwise.tables import Tables
@@ -34,7 +34,7 @@ def payment_trail_rows(web: DataFrame, gateway: DataFrame, audits: DataFrame, lo
     of_settlement = settlements.select(_node("settlement_id", F.col("settlement_id")).alias("a"), _node("log_id", F.col("ref_log_id")).alias("b"))
     links = to_request.union(by_audit.select("a", "request")).join(requests, "b", "left_semi").union(
         of_settlement.union(by_audit.select("a", "log")).join(logged, "b", "left_semi"))
-    groups = components(links.select("a", "b"))
+    groups = components_by_hubs(links.select("a", "b"))
 
     nothing = F.lit(0).cast(MONEY)
     signed = signed_amount(F.col("amount"), F.col("refunded_transaction_id").isNotNull())

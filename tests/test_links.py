@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from coverwise.operators import links
 from coverwise.plans import quotes, trails
 from coverwise.plans.reconciliation import combined_logs, combined_settlements
 from coverwise.tables import Tables
@@ -82,3 +83,13 @@ def test_trails_equal_a_plain_union(spark, scale):
                            *[f"{sum(v for n, _, v in own if n == kind):.2f}" for kind in (1, 4)])) for own in groups.values())
     got = sorted(str((*r[:10], f"{r[10]:.2f}", f"{r[11]:.2f}")) for r in trails.payment_trails(spark, base).collect())
     assert got == expected
+
+
+def test_only_hubs_with_common_nodes_are_searched_for_groups(spark, monkeypatch):
+    searched = []
+    whole = links.components
+    monkeypatch.setattr(links, "components", lambda rows: searched.extend(sorted(map(tuple, rows.distinct().collect()))) or whole(rows))
+    rows = [(f"n{i}", "h1") for i in range(50)] + [("m", "h1"), ("m", "h2"), ("m", "h3"), ("k", "h3"), ("k", "h4"), ("o", "h5"), ("o", "h5")]
+    found = dict(map(tuple, links.components_by_hubs(spark.createDataFrame(rows, "a string, b string")).collect()))
+    assert searched == [("h2", "h1"), ("h3", "h1"), ("h4", "h3")]
+    assert found == {**{a: "h1" for a, _ in rows}, "o": "h5", **{f"h{i}": "h1" for i in range(1, 5)}}
