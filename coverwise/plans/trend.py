@@ -69,14 +69,16 @@ def mismatch_trend(lines: DataFrame, entries: DataFrame, gateway: DataFrame, ear
     seen = _shown_first(lines, SETTLEMENT_SLOTS).withColumn("settled", F.lit(True)).unionByName(
         _shown_first(entries, LEDGER_SLOTS).withColumn("settled", F.lit(False)))
     shown = seen.withColumn("first", F.greatest("first", F.lit(first))).withColumn("last", F.least("last", F.lit(last))).where("first <= last")
-    # Dealt out by client before it is spread over days, so a row is shuffled once and not once a day.
-    daily = shown.repartition("client_key").withColumn("as_of_date", F.explode(F.sequence("first", "last")))
-    row = F.struct("id", "amount", "day")
-    sides = daily.groupBy("client_key", "as_of_date").agg(
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("settled"), row))), 1, SETTLEMENT_SLOTS).alias("a"),
-        F.slice(F.sort_array(F.collect_list(F.when(~F.col("settled"), row))), 1, LEDGER_SLOTS).alias("b"))
+    # A client's rows are gathered once and its days built from them, so what is spread over days is never sorted or shuffled.
+    row = F.struct("id", "amount", "day", "first", "last", "settled")
+    clients = shown.groupBy("client_key").agg(F.sort_array(F.collect_list(row)).alias("rows")).join(gateway, "client_key", "left")
+    days_seen = clients.withColumn("days", F.expr("array_distinct(flatten(transform(rows, r -> sequence(r.first, r.last))))"))
+    side = lambda settled, slots: f"slice(filter(rows, r -> {settled} AND d BETWEEN r.first AND r.last), 1, {slots})"
+    sides = days_seen.select("gateway_total", F.expr(
+        f"inline(transform(days, d -> struct(d AS as_of_date, {side('r.settled', SETTLEMENT_SLOTS)} AS a, "
+        f"{side('NOT r.settled', LEDGER_SLOTS)} AS b)))"))
     total = lambda rows: f"aggregate({rows}, CAST(0 AS {MONEY}), (t, r) -> CAST(t + r.amount AS {MONEY}))"
-    compared = sides.join(gateway, "client_key", "left").join(F.broadcast(earliest), "as_of_date", "left").select(
+    compared = sides.join(F.broadcast(earliest), "as_of_date", "left").select(
         "as_of_date", F.expr(total("a")).alias("s"), F.expr(total("b")).alias("l"),
         F.expr("CASE WHEN size(b) > 0 THEN coalesce(gateway_total, 0) ELSE 0 END").alias("t"),
         F.expr(total("filter(a, r -> r.day = d0)")).alias("on_d0"),

@@ -30,3 +30,15 @@ def test_days_do_not_depend_on_the_range(spark, tables):
     assert short == recon_mismatch_trend(spark, tables, date(2025, 4, 20), date(2025, 5, 20)).where(F.col("as_of_date") == F.lit(day)).collect()
     early = date(2019, 1, 1)
     assert [tuple(r) for r in recon_mismatch_trend(spark, tables, early, early).collect()] == [(early, 0, 0)]
+
+
+def test_rows_spread_over_days_are_not_sorted(spark, tables):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = recon_mismatch_trend(spark, tables)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    # The plan's top is printed first: from the days' totals down to where a client's rows are spread over days.
+    above = plan[plan.index("sum("):plan.index("Generate inline")]
+    assert "collect_list" not in above and "client_key" not in above
