@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from coverwise.streaming import jobs
-from coverwise.tables import read_table
+from coverwise.tables import SCHEMAS, read_table
 from tests.conftest import data_dir
 
 
@@ -50,7 +50,9 @@ def test_rows_pass_through_no_python_and_the_earliest_stays(spark, tmp_path, mon
 
     monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
     landing, sink, checkpoint = (str(tmp_path / name) for name in ("landing", "sink", "checkpoint"))
-    one = read_table(spark, data_dir("sf0.001"), "gateway_transactions").limit(1)
+    # A payment made up for this test; only the columns that it needs are filled.
+    columns = spark.createDataFrame([], SCHEMAS["gateway_transactions"]).schema
+    one = spark.range(1).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in columns]).withColumn("id", F.lit("p1"))
     at = lambda days, fee: one.withColumn("extracted_at", F.expr(f"TIMESTAMP_NTZ '2025-01-01' + INTERVAL {days} DAYS")).withColumn(
         "tax_amount", F.lit(fee).cast("decimal(18,2)"))
     for batch in (at(3, 3).union(at(2, 2)).union(at(4, 4)), at(5, 5)):
