@@ -18,6 +18,10 @@ of each signature it shares, which is linear in a group of near copies.
 Only sets that this leaves in different components are compared with each other.
 Where many different texts share a signature, as those with one opening do, they
 meet by their rarest shingles instead, of which similar sets share one too.
+
+Signatures are by far the most data that is shuffled.  They travel in lists, cut
+to 44 bits and with 32 bits of the set's id.  What these bits fail to tell apart
+gives further candidates, and sets with equal short ids are compared directly.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverwise.llm.arrays import CASELESS_VALUES, SpanHash, mix, owners, signed, text_slices, words_of
@@ -38,6 +42,9 @@ SKETCH_WORDS = 16
 FILTER_BITS = 24
 #: A signature is crowded if it gives its sets more partners than this on average; comparing fewer costs less than counting shingles.
 PARTNERS = 1000
+#: Signatures are dealt into so many buckets, a power of two, and listed by bucket for so many signatures at once.
+BUCKETS = 1 << 12
+LISTED = 1 << 21
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
 
@@ -163,6 +170,58 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
             yield pa.RecordBatch.from_arrays([signed(found[keep]), signed(ids[of[keep]])], ["signature", "set_id"])
 
 
+def _in_buckets(found: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket: 32 further bits of its signatures and, in the same order, the short ids of their sets."""
+    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
+    bucket = (found >> shift).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    counts = np.bincount(bucket, minlength=BUCKETS)
+    filled = np.flatnonzero(counts)
+    ends = pa.array(np.concatenate([[0], np.cumsum(counts[filled])]).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(values[order].astype(np.uint32).view(np.int32)))
+             for values in (found >> (shift - np.uint64(32)), ids)]
+    return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), *lists], ["bucket", "tail", "short_id"])
+
+
+def _sign_in_buckets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    found, ids, n = [], [], 0
+    for signed_sets in _sign(batches, width, percent):
+        found.append(signed_sets.column("signature").to_numpy().view(np.uint64))
+        ids.append(signed_sets.column("set_id").to_numpy().view(np.uint64))
+        n += len(signed_sets)
+        if n >= LISTED:
+            yield _in_buckets(np.concatenate(found), np.concatenate(ids))
+            found, ids, n = [], [], 0
+    if n:
+        yield _in_buckets(np.concatenate(found), np.concatenate(ids))
+
+
+def _short(set_id: str) -> Column:
+    """The low 32 bits of a set's id."""
+    return F.expr(f"CAST(shiftright(shiftleft({set_id}, 32), 32) AS int)")
+
+
+def shared_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``signature, short_id, hub`` for signatures that sets with different short ids have; ``hub`` is the least of these.
+
+    The number of partitions is given, since Spark would choose it by the size of the lists, of which each entry becomes a row.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = docs.mapInArrow(partial(_sign_in_buckets, width=width, percent=percent),
+                             "bucket int, tail array<int>, short_id array<int>").repartition(partitions, "bucket")
+    rows = listed.select("bucket", F.inline(F.arrays_zip("tail", "short_id")))
+    together = Window.partitionBy("bucket", "tail")
+    shared = rows.select("*", F.min("short_id").over(together).alias("hub"), F.max("short_id").over(together).alias("top"))
+    return shared.where("hub < top").drop("top").distinct().select(
+        F.expr("shiftleft(CAST(bucket AS long), 32) + tail").alias("signature"), "short_id", "hub")
+
+
+def _with_equal_short_ids(sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different sets, which a shared signature would not show."""
+    ids = sets.select("set_id", _short("set_id").alias("short_id"))
+    return ids.toDF("a", "short_id").join(ids.toDF("b", "short_id"), "short_id").where("a < b").select("a", "b")
+
+
 def _named(ids: DataFrame) -> Broadcast:
     """A bitmap of fixed size with the bit of each set in column ``id`` on; it may name other sets as well."""
     place = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1)
@@ -279,10 +338,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                       "shingle-sets")
     sets = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", *_SKETCH)])
 
-    signed_sets = docs.mapInArrow(partial(_sign, width=width, percent=percent), "signature long, set_id long")
-    together = Window.partitionBy("signature")
-    shared = signed_sets.select("*", F.min("set_id").over(together).alias("hub"), F.max("set_id").over(together).alias("top"))
-    members = saved(shared.where("hub < top").drop("top").distinct(), "signatures")
+    members = saved(shared_signatures(docs, width, percent), "signatures")
 
     sizes = sets.drop("doc_id")
     left = sizes.toDF("a", *[f"a_{c}" for c in sizes.columns[1:]])
@@ -292,16 +348,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles) "
         f"AND ({differing}) * {100 + percent} <= {100 - percent} * (a_n_shingles + b_n_shingles)")
 
-    with_hubs = members.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    near_hubs = with_hubs.join(left, "a").join(right, "b").where(possible).select("a", "b")
-    candidates = saved(_without_distant(near_hubs, described, percent), "set-pairs")
+    with_hubs = members.where("short_id <> hub").select("hub", "short_id").distinct()
+    near_hubs = (
+        with_hubs.join(left.withColumn("hub", _short("a")), "hub").join(right.withColumn("short_id", _short("b")), "short_id")
+        .where(possible).select("a", "b")
+    )
+    candidates = saved(_without_distant(near_hubs.union(_with_equal_short_ids(sets)), described, percent), "set-pairs")
     links = _similar(docs, candidates, width, percent)
     groups = components(links)
 
-    labelled = (
-        members.select("signature", "set_id").join(groups.toDF("set_id", "root"), "set_id", "left")
+    rooted = (
+        sets.select("set_id", _short("set_id").alias("short_id")).join(groups.toDF("set_id", "root"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
+    labelled = members.select("signature", "short_id").join(rooted, "short_id").drop("short_id")
     spread = saved(_between_groups(labelled), "spread-signatures")
     open_sets = saved(without_crowds(docs, spread, width, percent).join(sizes, "set_id"), "open-sets")
     one = open_sets.toDF("a", "signature", "a_root", *left.columns[1:])

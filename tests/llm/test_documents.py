@@ -102,6 +102,25 @@ def test_texts_with_one_opening_make_few_pairs_and_lose_no_link(spark, monkeypat
     assert pairs(rows) > 100 * len(texts) and pairs(finer) < jaccard_join.PARTNERS * len(texts)
 
 
+def test_signatures_are_shuffled_in_nine_bytes_and_meet_as_before(docs):
+    batch = pa.RecordBatch.from_pylist([{"text": " ".join(f"w{i}-{j}" for j in range(400))} for i in range(3000)])
+    plain = sum(len(b) for b in jaccard_join._sign([batch], 5, 80))
+    assert sum(b.nbytes for b in jaccard_join._sign_in_buckets([batch], 5, 80)) < 9 * plain
+
+    signed = docs.mapInArrow(partial(jaccard_join._sign, width=5, percent=80), "signature long, set_id long").distinct()
+    low = "CAST(set_id & 4294967295 AS long)"
+    expected = signed.groupBy("signature").agg(F.sort_array(F.collect_list(F.expr(low))).alias("sets")).where("size(sets) > 1")
+    got = jaccard_join.shared_signatures(docs, 5, 80).groupBy("signature").agg(
+        F.sort_array(F.collect_list(F.expr("short_id & 4294967295"))).alias("sets"))
+    assert sorted(r.sets for r in got.collect()) == sorted(r.sets for r in expected.collect())
+
+
+def test_sets_with_equal_short_ids_are_compared(spark):
+    sets = spark.createDataFrame([(5,), (5 + (7 << 32),), (5 - (1 << 40),), (6,), (-1,), ((1 << 32) - 1,)], "set_id long")
+    pairs = {(r.a, r.b) for r in jaccard_join._with_equal_short_ids(sets).collect()}
+    assert pairs == {(5, 5 + (7 << 32)), (5 - (1 << 40), 5), (5 - (1 << 40), 5 + (7 << 32)), (-1, (1 << 32) - 1)}
+
+
 def test_crowded_signatures_are_not_multiplied(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PARTNERS", 16)
     rng = random.Random(9)
