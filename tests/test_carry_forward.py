@@ -55,3 +55,28 @@ def test_segmented_scan_equals_brute_force(spark, raw):
     direct_rows = sorted((tuple(r) for r in direct.select("grp", "msg", "at", "anchor", "eid", "carried").collect()),
                          key=repr)
     assert direct_rows == got_rows
+
+
+def carried_over(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("day", F.to_date("at"))
+    within = [F.col("at"), F.when(F.col("anchor"), 0).otherwise(1), F.col("eid")]
+    return segmented_carry_forward(df, ["grp"], ["msg", "day"], within, F.col("anchor"), F.col("eid"), "carried")
+
+
+def test_rows_are_shuffled_once_for_the_running_scan(spark):
+    got = carried_over(spark, [("g", "m", BASE, True, "e1"), ("g", "m", BASE + timedelta(days=1), False, "e2")])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    # Two shuffles for the one-row-per-segment summaries, one for the rows.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_null_keys_null_ids_and_repeated_rows_keep_their_carry(spark):
+    next_day = BASE + timedelta(days=1)
+    rows = [(None, None, BASE, True, "e1"), (None, None, next_day, False, "e2"), (None, None, next_day, False, "e2"),
+            (None, None, None, False, None), ("g", None, BASE, True, "e1"), ("g", None, BASE, True, None),
+            ("g", None, next_day, False, "e3"), ("h", "m", BASE, None, "e4")]
+    got = sorted(((r.grp, r.eid, r.carried) for r in carried_over(spark, rows).collect()), key=repr)
+    assert got == sorted([(None, "e1", "e1"), (None, "e2", "e1"), (None, "e2", "e1"), (None, None, "e1"), ("g", "e1", "e1"),
+                          ("g", None, None), ("g", "e3", None), ("h", "e4", None)], key=repr)
+    assert carried_over(spark, []).collect() == []
